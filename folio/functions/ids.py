@@ -1,9 +1,11 @@
 """Dense surrogate ids over distinct keys without funnelling them into one task.
 
 An unpartitioned ``row_number()`` window moves every key to a single task.
-Here the keys are range partitioned in id order, numbered inside each
-partition, and shifted by the sizes of the partitions before them. The offset
-table has one row per range partition, so broadcasting it is bounded.
+Here the keys are range partitioned in id order and sorted within each
+partition; ``monotonically_increasing_id`` then encodes (partition, position)
+for free, and each partition is shifted by the sizes of the partitions before
+it. The offset table has one row per range partition, so broadcasting it is
+bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -11,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id puts the partition index above the low 33 bits.
+_POSITION_BITS = 33
+
 
 def dense_ids(keys: DataFrame, order_cols: list[str], id_col: str,
               partitions: int | None = None) -> DataFrame:
@@ -21,15 +26,17 @@ def dense_ids(keys: DataFrame, order_cols: list[str], id_col: str,
     """
     spark = keys.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.repartitionByRange(n, *[F.col(c).asc() for c in order_cols])
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
-    sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
+    ordered = [F.col(c).asc() for c in order_cols]
+    mid = F.monotonically_increasing_id()
+    ranged = (keys.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
+              .withColumn("_mid", mid)
+              .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+              .withColumn("_local", F.col("_mid") - F.shiftleft("_part", _POSITION_BITS) + 1))
+    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    cols = [id_col] + [c for c in keys.columns]
-    return (local.join(F.broadcast(offsets), "_part")
+    cols = [id_col] + list(keys.columns)
+    return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("int"))
             .select(*cols))

@@ -23,10 +23,8 @@ def kept_bars(bars: DataFrame) -> DataFrame:
         text_long("adjVolume").alias("adj_volume"),
         F.coalesce(text_double("divCash"), F.lit(0.0)).alias("div_cash"),
         F.coalesce(text_double("splitFactor"), F.lit(1.0)).alias("split_factor"))
-    w = Window.partitionBy("ticker", "trade_date").orderBy(
-        *silver.price_preference(), F.col("div_cash").desc(), F.col("split_factor").desc())
-    return (silver.valid_prices(typed).withColumn("_rn", F.row_number().over(w))
-            .where("_rn = 1").drop("_rn"))
+    return silver.dedupe_prices(silver.valid_prices(typed),
+                                extra=("div_cash", "split_factor"))
 
 
 def corporate_actions(bars: DataFrame) -> DataFrame:

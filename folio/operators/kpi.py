@@ -77,8 +77,13 @@ def rolling_beta(r: str, m: str, n: int = BETA_WINDOW):
                   F.regr_slope(r, m).over(w))
 
 
-def performance_frame(values: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Performance KPIs plus the benchmark's close and return, in one window pass."""
+def performance_frame(values: DataFrame, benchmark: DataFrame, vol_windows=VOL_WINDOWS,
+                      beta_window: int = BETA_WINDOW) -> DataFrame:
+    """Performance KPIs plus the benchmark's close and return, in one window pass.
+
+    Window lengths are parameters; the Gold fact uses 21 and 63 days for
+    volatility and 63 for beta, and the column names follow the lengths.
+    """
     run = running()
     base = with_returns(values, benchmark).select(
         "portfolio_id", "date_id", "trade_date", "portfolio_value", "daily_return",
@@ -86,15 +91,14 @@ def performance_frame(values: DataFrame, benchmark: DataFrame) -> DataFrame:
         (F.col("portfolio_value") / F.first("portfolio_value").over(run) - 1)
         .alias("cumulative_return"),
         (F.col("portfolio_value") / F.max("portfolio_value").over(run) - 1).alias("drawdown"))
-    vol_short, vol_long = VOL_WINDOWS
     return base.select(
         "portfolio_id", "date_id", "trade_date", "portfolio_value", "daily_return",
         "cumulative_return",
-        rolling_volatility("daily_return", vol_short).alias(f"vol_{vol_short}d_ann"),
-        rolling_volatility("daily_return", vol_long).alias(f"vol_{vol_long}d_ann"),
+        *[rolling_volatility("daily_return", n).alias(f"vol_{n}d_ann") for n in vol_windows],
         "drawdown",
         F.min("drawdown").over(run).alias("max_drawdown_to_date"),
-        rolling_beta("daily_return", "benchmark_return").alias(f"beta_{BETA_WINDOW}d"),
+        rolling_beta("daily_return", "benchmark_return", beta_window)
+        .alias(f"beta_{beta_window}d"),
         "benchmark_close", "benchmark_return")
 
 

@@ -2,7 +2,11 @@
 
 ``Layers`` holds the DataFrame of each stage (Silver, dimensions, facts) as a
 lazily built plan, so a report asks for what it needs and Catalyst prunes the
-rest. Nothing is computed until an action runs.
+rest. Stages that several later steps share (the price fact, Silver holdings
+and the three dimensions) are persisted (memory, spilling to disk) the first
+time they are needed: each is computed once, later plans read it, and the
+size checks before broadcasting a dimension read materialised rows. A lost
+executor's blocks are recomputed from the short lineage above them.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from folio.sources.tables import read_table
 
 # Lineage time stamped on Silver rows when the caller gives none: fixed, so
 # reruns give identical tables.
-DEFAULT_RUN_TS = "2025-01-01 00:00:00"
+DEFAULT_RUN_TS = "2025-01-01T00:00:00Z"
 
 
 class Layers:
@@ -58,23 +62,24 @@ class Layers:
 
     @cached_property
     def silver_holdings(self) -> DataFrame:
-        return silver.silver_holdings(self.raw_holdings, self.run_ts, self.portfolio_ids)
+        return silver.silver_holdings(self.raw_holdings, self.run_ts,
+                                      self.portfolio_ids).persist()
 
     @cached_property
     def price_fact(self) -> DataFrame:
-        return gold.market_price_fact(self.silver_prices)
+        return gold.market_price_fact(self.silver_prices).persist()
 
     @cached_property
     def dim_security(self) -> DataFrame:
-        return gold.dim_security(self.price_fact)
+        return gold.dim_security(self.price_fact).persist()
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.price_fact)
+        return gold.dim_date(self.price_fact).persist()
 
     @cached_property
     def dim_portfolio(self) -> DataFrame:
-        return gold.dim_portfolio(self.silver_holdings)
+        return gold.dim_portfolio(self.silver_holdings).persist()
 
     @cached_property
     def aligned_prices(self) -> DataFrame:
