@@ -89,6 +89,8 @@ def run_backfill(spark: SparkSession, wh: Warehouse, bars: DataFrame, raw_holdin
         if name == through:
             break
     _register(spark, wh)
+    if through is not None and BACKFILL_STEPS.index(through) < BACKFILL_STEPS.index("performance"):
+        return None
     return jobs.read_gold(spark, wh, "fact_portfolio_performance_daily")
 
 
