@@ -50,8 +50,23 @@ def _register(spark: SparkSession, wh: Warehouse) -> None:
 
 # -- Backfill -------------------------------------------------------------------
 
-BACKFILL_STEPS = ["bronze", "silver_prices", "silver_backfill", "silver_holdings", "quarantine",
-                  "price_fact", "dimensions", "positions", "performance", "layer_counts"]
+def land_bronze(spark: SparkSession, wh: Warehouse, bars: DataFrame) -> None:
+    """Land bar records into the warehouse's Bronze store (Parquet by trade_date),
+    replacing the dates present; restatements merge corrections into it."""
+    sinks.write_partitions(bars.select(*schemas.BRONZE_BAR_COLUMNS), wh.bronze_bars,
+                           ["trade_date"])
+
+
+def keep_backfilled_silver(spark: SparkSession, wh: Warehouse) -> None:
+    """Keep a copy of Silver as built from backfilled records alone, which daily
+    landings are merged with (once, before the first daily run)."""
+    if sinks.read_or_none(spark, wh.silver("silver_backfill_prices")) is None:
+        sinks.write_partitions(jobs.read_silver_prices(spark, wh),
+                               wh.silver("silver_backfill_prices"), ["trade_date"])
+
+
+BACKFILL_STEPS = ["silver_prices", "silver_holdings", "quarantine", "price_fact", "dimensions",
+                  "positions", "performance", "layer_counts"]
 
 
 def run_backfill(spark: SparkSession, wh: Warehouse, bars: DataFrame, raw_holdings: DataFrame,
@@ -68,12 +83,7 @@ def run_backfill(spark: SparkSession, wh: Warehouse, bars: DataFrame, raw_holdin
     done = _done_steps(spark, wh, key)
     catalog.create_database(spark, wh.database)
     steps = [
-        ("bronze", lambda: sinks.write_partitions(bars.select(*schemas.BRONZE_BAR_COLUMNS),
-                                                  wh.bronze_bars, ["trade_date"])),
         ("silver_prices", lambda: jobs.build_silver_prices(bars, wh, run_ts, start=start, end=end)),
-        ("silver_backfill", lambda: sinks.write_partitions(
-            jobs.read_silver_prices(spark, wh), wh.silver("silver_backfill_prices"),
-            ["trade_date"])),
         ("silver_holdings", lambda: jobs.build_silver_holdings(raw_holdings, wh, run_ts)),
         ("quarantine", lambda: jobs.quarantine_rejects(bars, raw_holdings, wh, run_ts)),
         ("price_fact", lambda: jobs.load_price_fact(spark, wh, start, end)),
@@ -231,6 +241,7 @@ def run_daily(spark: SparkSession, wh: Warehouse, payloads: DataFrame, day,
     per key, the preferred of the backfilled Silver row and the landed record.
     Dimensions keep their ids and append new keys. Returns the performance fact.
     """
+    keep_backfilled_silver(spark, wh)
     day = dt.date.fromisoformat(str(day))
     lo = day if since is None else dt.date.fromisoformat(str(since)) + dt.timedelta(days=1)
     days = [(lo + dt.timedelta(days=i)).isoformat() for i in range((day - lo).days + 1)]
@@ -317,12 +328,13 @@ def restate_corrections(spark: SparkSession, wh: Warehouse, corrections: DataFra
     dates = _apply_silver_changes(spark, wh, new_rows, removed)
     if not dates:
         return jobs.read_gold(spark, wh, "fact_portfolio_performance_daily")
-    # Keep the backfilled Silver in step: daily runs prefer it per key.
-    backfilled = _in_dates(jobs.read_silver_backfill(spark, wh), dates)
-    _rewrite_partitions(spark, f"{wh.silver_database}.silver_backfill_prices",
-                        wh.silver("silver_backfill_prices"),
-                        catalog._reorder(schemas.SILVER_PRICES, "trade_date"), "trade_date",
-                        backfilled.join(fed, PRICE_KEY, "left_anti"), new_rows, dates)
+    # Keep the backfilled Silver in step when daily runs have started from it.
+    if sinks.read_or_none(spark, wh.silver("silver_backfill_prices")) is not None:
+        backfilled = _in_dates(jobs.read_silver_backfill(spark, wh), dates)
+        _rewrite_partitions(spark, f"{wh.silver_database}.silver_backfill_prices",
+                            wh.silver("silver_backfill_prices"),
+                            catalog._reorder(schemas.SILVER_PRICES, "trade_date"), "trade_date",
+                            backfilled.join(fed, PRICE_KEY, "left_anti"), new_rows, dates)
     shifted = _refresh_dimensions(spark, wh, keep_ids=False)
     if shifted:
         _full_gold_refresh(spark, wh)

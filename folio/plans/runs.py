@@ -22,11 +22,16 @@ from folio.sources.tables import read_table
 
 
 def _backfill(spark: SparkSession, root: str, label: str, through: str | None = None,
-              bars: DataFrame | None = None) -> Warehouse:
+              land: bool = False) -> Warehouse:
+    """Build a fresh warehouse from the landed tables; with ``land`` the bars are
+    first landed into its Bronze store and the build reads them from there."""
     wh = fresh_warehouse(spark, label)
-    pipeline.run_backfill(spark, wh, read_table(spark, root, "eod_bars") if bars is None else bars,
-                          read_table(spark, root, "portfolio_holdings"), DEFAULT_RUN_TS,
-                          through=through)
+    bars = read_table(spark, root, "eod_bars")
+    if land:
+        pipeline.land_bronze(spark, wh, bars)
+        bars = jobs.read_bronze_store(spark, wh)
+    pipeline.run_backfill(spark, wh, bars, read_table(spark, root, "portfolio_holdings"),
+                          DEFAULT_RUN_TS, through=through)
     return wh
 
 
@@ -101,13 +106,14 @@ def run_daily(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 def restate_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Backfill, then apply the late bar corrections; returns the performance fact."""
-    wh = _backfill(spark, root, "restate")
+    wh = _backfill(spark, root, "restate", land=True)
     return pipeline.restate_corrections(spark, wh, read_table(spark, root, "bar_corrections"))
 
 
 def upsert_bronze_bars(spark: SparkSession, root: str) -> DataFrame:
     """Land eod_bars as Bronze, merge the corrections into it; returns Bronze."""
-    wh = _backfill(spark, root, "upsert-bronze", through="bronze")
+    wh = fresh_warehouse(spark, "upsert-bronze")
+    pipeline.land_bronze(spark, wh, read_table(spark, root, "eod_bars"))
     latest = pipeline.latest_corrections(read_table(spark, root, "bar_corrections"))
     sinks.upsert_partitions(latest, wh.bronze_bars, ["trade_date", "ticker"], ["trade_date"],
                             schema=jobs.BRONZE_STORE_SCHEMA)
