@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions import dense_ids
 
 OVERLAP_THRESHOLD = 0.5
 MINHASH_BANDS = 48
@@ -51,13 +50,20 @@ def snapshot_sets(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 
 def _distinct_sets(members: DataFrame):
-    """Collapse identical ticker sets: (set_id, ticker) members and (portfolio_id, set_id)."""
+    """Collapse identical ticker sets: (set_id, ticker) members and (portfolio_id, set_id).
+
+    A set is identified by two independent 64-bit hashes of its sorted tickers
+    (forward and reversed), so no global numbering pass is needed. The keyed
+    sets feed several joins, so they are checkpointed (computed once, lineage cut).
+    """
     keyed = (members.groupBy("portfolio_id")
              .agg(F.array_sort(F.collect_set("ticker")).alias("_tickers"))
-             .withColumn("_key", F.xxhash64("_tickers")))
-    sets = dense_ids(keyed.select("_key", "_tickers").distinct(), ["_key", "_tickers"], "set_id")
-    owners = keyed.join(sets, ["_key", "_tickers"]).select("portfolio_id", "set_id")
-    set_members = sets.select("set_id", F.explode("_tickers").alias("ticker"))
+             .withColumn("set_id", F.struct(F.xxhash64("_tickers").alias("h1"),
+                                            F.xxhash64(F.reverse("_tickers")).alias("h2")))
+             .checkpoint())
+    owners = keyed.select("portfolio_id", "set_id")
+    set_members = (keyed.select("set_id", "_tickers").dropDuplicates(["set_id"])
+                   .select("set_id", F.explode("_tickers").alias("ticker")).checkpoint())
     return set_members, owners
 
 
@@ -87,10 +93,9 @@ def holding_overlap(holdings: DataFrame, portfolios: DataFrame,
     """
     members, owners = _distinct_sets(snapshot_sets(holdings, portfolios))
     freq = members.groupBy("ticker").agg(F.count("*").alias("_df"))
-    order = dense_ids(freq, ["_df", "ticker"], "_tok")
-    ranked = members.join(order.select("ticker", "_tok"), "ticker")
+    ranked = members.join(freq, "ticker")
     sized = ranked.withColumn("_n", F.count("*").over(Window.partitionBy("set_id")))
-    pos = F.row_number().over(Window.partitionBy("set_id").orderBy("_tok"))
+    pos = F.row_number().over(Window.partitionBy("set_id").orderBy("_df", "ticker"))
     prefix_len = F.col("_n") - F.ceil(F.lit(threshold) * F.col("_n") - F.lit(1e-9)) + 1
     prefix = sized.withColumn("_pos", pos).where(F.col("_pos") <= prefix_len)
     pa = prefix.select(F.col("set_id").alias("set_a"), "ticker", F.col("_n").alias("n_a"))

@@ -197,11 +197,12 @@ WHERE o.mode = 'backfill'""",
 ORDER = list(CTE)
 
 
-def _with(select: str, *extra: tuple[str, str]) -> str:
+def _with(select: str, *extra: tuple[str, str], recursive: bool = False) -> str:
     """All shared stages (DuckDB skips unreferenced ones) plus ``extra`` stages."""
     parts = [f"{name} AS ({CTE[name].strip()})" for name in ORDER]
     parts += [f"{name} AS ({body.strip()})" for name, body in extra]
-    return "WITH " + ",\n".join(parts) + "\n" + select.strip()
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + ",\n".join(parts) + "\n" + select.strip()
 
 
 PERF_COLS = ("portfolio_id, date_id, trade_date, portfolio_value, daily_return, "
@@ -518,6 +519,53 @@ SELECT * FROM eod_bars b WHERE NOT EXISTS (
                            AND l.ticker IS NOT DISTINCT FROM b.ticker)
 UNION ALL SELECT * FROM latest"""
 
+FIELDS = ["date", "open", "high", "low", "close", "volume", "adjOpen", "adjHigh", "adjLow",
+          "adjClose", "adjVolume", "divCash", "splitFactor"]
+ELEMENTS = ("elems", """
+SELECT date AS request_date, ticker, landed_at, CAST(pos AS INTEGER) AS pos,
+       json_extract(payload, '$[' || pos || ']') AS elem
+FROM (SELECT *, unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS pos FROM payload_current
+      WHERE json_valid(payload) AND json_type(payload) = 'ARRAY')""")
+EXPLODED = ("exploded", f"""
+SELECT request_date, ticker, pos, substr(json_extract_string(elem, '$.date'), 1, 10) AS trade_date,
+       {", ".join(f"json_extract_string(elem, '$.{f}') AS \"{f}\"" for f in FIELDS)}, landed_at
+FROM elems WHERE length(json_extract_string(elem, '$.date')) >= 10""")
+EXPLODE_PAYLOAD_BARS = _with("SELECT * FROM exploded", ELEMENTS, EXPLODED)
+LAND_PAYLOAD_BARS = _with(f"""
+SELECT trade_date, ticker, {", ".join(f'"{f}"' for f in FIELDS)}, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_date, ticker ORDER BY landed_at DESC, pos DESC)
+         AS rn FROM exploded) WHERE rn = 1""", ELEMENTS, EXPLODED)
+PAYLOAD_HEALTH = _with("""
+SELECT c.date, c.ticker, s.status,
+       CASE WHEN s.status IN ('bars', 'empty') THEN CAST(json_array_length(c.payload) AS INTEGER) END
+         AS n_bars,
+       CASE WHEN s.status = 'bars' THEN CAST((SELECT count(*) FROM elems e
+            WHERE e.request_date = c.date AND e.ticker = c.ticker
+              AND coalesce(json_type(e.elem, '$.adjClose'), 'NULL') IN ('NULL', 'VARCHAR'))
+            AS INTEGER) END AS n_bad_bars,
+       CAST(strlen(c.payload) AS BIGINT) AS payload_bytes, CAST(c.landings AS BIGINT) AS landings,
+       k.first_landed_at, k.last_landed_at
+FROM payload_current c
+JOIN (SELECT date, ticker, CASE WHEN NOT json_valid(payload) THEN 'invalid_json'
+                                WHEN json_type(payload) <> 'ARRAY' THEN 'not_list'
+                                WHEN json_array_length(payload) = 0 THEN 'empty'
+                                ELSE 'bars' END AS status FROM payload_current) s
+  USING (date, ticker)
+JOIN (SELECT date, ticker, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+      FROM eod_payloads GROUP BY date, ticker) k USING (date, ticker)""", ELEMENTS)
+EWMA_VOLATILITY = _with("""
+SELECT portfolio_id, trade_date, daily_return, sqrt(252 * s) AS ewma_vol_ann FROM rec""",
+    ("rk", """SELECT portfolio_id, trade_date, daily_return,
+              row_number() OVER (PARTITION BY portfolio_id ORDER BY trade_date) AS k
+              FROM perf WHERE daily_return IS NOT NULL"""),
+    ("rec", """SELECT portfolio_id, k, trade_date, daily_return, daily_return * daily_return AS s
+               FROM rk WHERE k = 1
+               UNION ALL
+               SELECT rk.portfolio_id, rk.k, rk.trade_date, rk.daily_return,
+                      0.94 * rec.s + 0.06 * rk.daily_return * rk.daily_return
+               FROM rec JOIN rk ON rk.portfolio_id = rec.portfolio_id AND rk.k = rec.k + 1"""),
+    recursive=True)
+
 ORACLES = {
     "build_silver_prices": BUILD_SILVER_PRICES,
     "build_silver_holdings": BUILD_SILVER_HOLDINGS,
@@ -574,4 +622,9 @@ ORACLES = {
     "reconcile_layers": RECONCILE_LAYERS,
     "upsert_bronze_bars": UPSERT_BRONZE_BARS,
     "stream_silver_prices": BUILD_SILVER_PRICES,
+    "explode_payload_bars": EXPLODE_PAYLOAD_BARS,
+    "land_payload_bars": LAND_PAYLOAD_BARS,
+    "stream_payload_bars": LAND_PAYLOAD_BARS,
+    "payload_health": PAYLOAD_HEALTH,
+    "ewma_volatility": EWMA_VOLATILITY,
 }

@@ -360,3 +360,13 @@ def layout_agreement(spark: SparkSession, root: str) -> DataFrame:
     landed = ingest.land_payload_bars(ingest.explode_payload_bars(payloads))
     return quality.layout_agreement(Layers(spark, root, bars=landed).silver_prices,
                                     L.silver_prices, payloads)
+
+
+def rejected_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Requested ingest runs that produce no requests, each with its reason."""
+    return ingest.rejected_runs(Layers(spark, root).table("ingest_runs"))
+
+
+def quarterly_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Closing value, return and worst drawdown per snapshot and calendar quarter."""
+    return periods.period_performance(Layers(spark, root).performance, "quarter")

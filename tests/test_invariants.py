@@ -82,8 +82,10 @@ def test_missing_prices_complement_valued_dates(spark, layers):
     ports = layers.dim_portfolio.select("portfolio_id", "as_of_date")
     cand = ports.join(layers.dim_date, F.col("trade_date") >= F.col("as_of_date")).select(
         "portfolio_id", "trade_date")
-    holds = layers.silver_holdings.where(~F.isnan("quantity")).join(
-        layers.dim_portfolio, ["portfolio_name", "as_of_date"]).select("portfolio_id").distinct()
+    holds = (layers.silver_holdings.where(~F.isnan("quantity"))
+             .select("portfolio_name", "as_of_date")
+             .join(layers.dim_portfolio, ["portfolio_name", "as_of_date"])
+             .select("portfolio_id").distinct())
     cand = cand.join(holds, "portfolio_id", "left_semi")
     missing_dates = m.select("portfolio_id", "trade_date").distinct()
     valued = cand.join(missing_dates, ["portfolio_id", "trade_date"], "left_anti")
