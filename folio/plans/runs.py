@@ -162,8 +162,7 @@ def request_audit(spark: SparkSession, root: str) -> DataFrame:
     sinks.write_partitions(audit, wh.bronze_audit, ["partition_date"])
     cols = ["source", "endpoint", "ticker", "partition_date", "requested_startDate",
             "requested_endDate", "ingested_at_utc", "payload_bytes", "landings"]
-    return (spark.read.option("partitionColumnTypeInference", "false")
-            .parquet(wh.bronze_audit)
+    return (spark.read.parquet(wh.bronze_audit)
             .select(*[F.col(c).cast("string") if c == "partition_date" else F.col(c)
                       for c in cols]))
 
@@ -179,13 +178,22 @@ def land_payload_bars(spark: SparkSession, root: str) -> DataFrame:
             .select(*schemas.BRONZE_BAR_COLUMNS))
 
 
+def _plan(spark: SparkSession, root: str, wh: Warehouse, mode: str) -> DataFrame:
+    """Plan the requested runs of one mode; rejected runs are written with their
+    reasons, and the job fails when every run of the mode was rejected."""
+    runs_df = read_table(spark, root, "ingest_runs").where(F.col("mode") == mode)
+    sinks.write_snapshot(ingest.rejected_runs(runs_df), wh.path("audit", f"rejected_{mode}_runs"))
+    plan = ingest.plan_requests(runs_df)
+    ingest.require_requests(plan, runs_df)
+    return plan
+
+
 def ingest_daily_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Daily ingest: plan the daily runs' requests, answer them from the archive
     of landed responses, keep each body under (date, ticker) with an audit
     record. Returns one row per request with its outcome."""
     wh = fresh_warehouse(spark, "daily-ingest")
-    plan = ingest.plan_requests(read_table(spark, root, "ingest_runs")).where(
-        F.col("mode") == "daily")
+    plan = _plan(spark, root, wh, "daily")
     responses = ingest.replay_responses(plan, read_table(spark, root, "eod_payloads")).checkpoint()
     bodies = ingest.responses_to_payloads(responses, landed_at=DEFAULT_RUN_TS)
     sinks.upsert_partitions(bodies.select("ticker", "payload", "landed_at", "date"),
@@ -202,8 +210,7 @@ def ingest_backfill_bars(spark: SparkSession, root: str) -> DataFrame:
     answer each from the archive of landed bar records, and land one record per
     bar under its trade date. Returns the landed records."""
     wh = fresh_warehouse(spark, "backfill-ingest")
-    plan = ingest.plan_requests(read_table(spark, root, "ingest_runs")).where(
-        F.col("mode") == "backfill")
+    plan = _plan(spark, root, wh, "backfill")
     responses = ingest.bars_to_responses(plan, read_table(spark, root, "eod_bars"))
     bars = ingest.explode_backfill_responses(responses)
     best = ingest.land_payload_bars(bars)
