@@ -33,12 +33,11 @@ def demeaned_returns(sec_returns: DataFrame, min_returns: int = MIN_RETURNS) ->
             .select("ticker", "trade_date", (F.col("daily_return") - F.col("_mu")).alias("x")))
 
 
-def _gram(v: DataFrame) -> np.ndarray:
+def _gram(v: DataFrame, k: int) -> np.ndarray:
     """V^T V as a k x k array (aggregated on executors)."""
     a = v.select("ticker", F.col("k").alias("i"), F.col("v").alias("vi"))
     b = v.select("ticker", F.col("k").alias("j"), F.col("v").alias("vj"))
     rows = a.join(b, "ticker").groupBy("i", "j").agg(F.sum(F.col("vi") * F.col("vj")).alias("g"))
-    k = v.select("k").distinct().count()
     g = np.zeros((k, k))
     for row in rows.collect():
         g[row.i, row.j] = row.g
@@ -58,8 +57,8 @@ def _mix(v: DataFrame, m: np.ndarray) -> DataFrame:
     return wide.select("ticker", F.inline(F.array(*cols)))
 
 
-def _orthonormalise(v: DataFrame) -> DataFrame:
-    g = _gram(v)
+def _orthonormalise(v: DataFrame, k: int) -> DataFrame:
+    g = _gram(v, k)
     lower = np.linalg.cholesky(g + 1e-300 * np.eye(len(g)))
     return _mix(v, np.linalg.inv(lower).T)
 
@@ -79,7 +78,7 @@ def principal_risk_factors(sec_returns: DataFrame, n_factors: int = N_FACTORS,
     tickers = x.select("ticker").distinct()
     v = tickers.select("ticker", F.explode(F.sequence(F.lit(0), F.lit(n_factors - 1))).alias("k"))
     v = v.withColumn("v", (F.xxhash64("ticker", "k") % 1000003).cast("double") / 1000003.0)
-    v = _orthonormalise(v).checkpoint()
+    v = _orthonormalise(v, n_factors).checkpoint()
 
     def scores(vv: DataFrame) -> DataFrame:
         return (x.join(vv, "ticker").groupBy("trade_date", "k")
@@ -89,7 +88,7 @@ def principal_risk_factors(sec_returns: DataFrame, n_factors: int = N_FACTORS,
         u = bounded_broadcast(scores(v), MAX_SCORE_ROWS)
         w = (x.join(u, "trade_date").groupBy("ticker", "k")
              .agg((F.sum(F.col("x") * F.col("u")) / denom).alias("v")))
-        v = _orthonormalise(w).checkpoint()
+        v = _orthonormalise(w, n_factors).checkpoint()
     # Rayleigh-Ritz: rotate the subspace to the eigenvectors of V^T C V.
     u = scores(v)
     ua = u.select("trade_date", F.col("k").alias("i"), F.col("u").alias("ui"))

@@ -50,10 +50,9 @@ def dim_portfolio(holdings: DataFrame) -> DataFrame:
 def append_ids(existing: DataFrame, keys: DataFrame, key_cols: list[str], id_col: str) -> DataFrame:
     """Keep existing ids and number new keys after the current maximum, in key order."""
     new = keys.select(*key_cols).distinct().join(existing.select(*key_cols), key_cols, "left_anti")
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
+    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
     numbered = dense_ids(new, key_cols, "_n")
-    added = (numbered.crossJoin(F.broadcast(top))
-             .select((F.col("_top") + F.col("_n")).cast("int").alias(id_col), *key_cols))
+    added = numbered.select((F.lit(top) + F.col("_n")).cast("int").alias(id_col), *key_cols)
     return existing.select(id_col, *key_cols).unionByName(added)
 
 
@@ -105,12 +104,11 @@ def align_prices(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     the price rows themselves; the bounded calendar is broadcast.
     """
     cal = bounded_broadcast(calendar.select("date_id", "trade_date"), MAX_CALENDAR_ROWS)
-    last_id = calendar.agg(F.max("date_id").alias("_last"))
+    last_id = calendar.agg(F.max("date_id")).first()[0]
     px = fact.select("ticker", F.col("trade_date").alias("price_date"), "adj_close").join(
         cal.withColumnRenamed("trade_date", "price_date"), "price_date")
     w = Window.partitionBy("ticker").orderBy("date_id")
-    spans = (px.crossJoin(F.broadcast(last_id))
-             .withColumn("_end", F.coalesce(F.lead("date_id").over(w) - 1, F.col("_last"))))
+    spans = px.withColumn("_end", F.coalesce(F.lead("date_id").over(w) - 1, F.lit(last_id)))
     return (spans.select("ticker", "price_date", "adj_close", "date_id",
                          F.explode(F.sequence("date_id", "_end")).alias("_cover"))
             .join(cal.withColumnRenamed("date_id", "_cover"), "_cover")
