@@ -65,8 +65,8 @@ def keep_backfilled_silver(spark: SparkSession, wh: Warehouse) -> None:
                                wh.silver("silver_backfill_prices"), ["trade_date"])
 
 
-BACKFILL_STEPS = ["silver_prices", "silver_holdings", "quarantine", "price_fact", "dimensions",
-                  "positions", "performance", "layer_counts"]
+BACKFILL_STEPS = ["silver_prices", "price_fact", "silver_holdings", "dimensions", "positions",
+                  "performance", "quarantine", "layer_counts"]
 
 
 def run_backfill(spark: SparkSession, wh: Warehouse, bars: DataFrame, raw_holdings: DataFrame,
@@ -82,16 +82,17 @@ def run_backfill(spark: SparkSession, wh: Warehouse, bars: DataFrame, raw_holdin
     key = f"backfill|{jobs.run_id_of(run_ts)}|{start}|{end}"
     done = _done_steps(spark, wh, key)
     catalog.create_database(spark, wh.database)
-    steps = [
-        ("silver_prices", lambda: jobs.build_silver_prices(bars, wh, run_ts, start=start, end=end)),
-        ("silver_holdings", lambda: jobs.build_silver_holdings(raw_holdings, wh, run_ts)),
-        ("quarantine", lambda: jobs.quarantine_rejects(bars, raw_holdings, wh, run_ts)),
-        ("price_fact", lambda: jobs.load_price_fact(spark, wh, start, end)),
-        ("dimensions", lambda: jobs.rebuild_dimensions(spark, wh)),
-        ("positions", lambda: jobs.load_positions(spark, wh)),
-        ("performance", lambda: jobs.load_performance(spark, wh)),
-        ("layer_counts", lambda: jobs.record_layer_counts(spark, wh, bars, raw_holdings, run_ts)),
-    ]
+    work = {
+        "silver_prices": lambda: jobs.build_silver_prices(bars, wh, run_ts, start=start, end=end),
+        "price_fact": lambda: jobs.load_price_fact(spark, wh, start, end),
+        "silver_holdings": lambda: jobs.build_silver_holdings(raw_holdings, wh, run_ts),
+        "dimensions": lambda: jobs.rebuild_dimensions(spark, wh),
+        "positions": lambda: jobs.load_positions(spark, wh),
+        "performance": lambda: jobs.load_performance(spark, wh),
+        "quarantine": lambda: jobs.quarantine_rejects(bars, raw_holdings, wh, run_ts),
+        "layer_counts": lambda: jobs.record_layer_counts(spark, wh, bars, raw_holdings, run_ts),
+    }
+    steps = [(name, work[name]) for name in BACKFILL_STEPS]
     for name, step in steps:
         if name not in done:
             step()
