@@ -19,9 +19,10 @@ from folio.operators.gold import MAX_CALENDAR_ROWS
 N_FACTORS = 3
 ITERATIONS = 12
 MIN_RETURNS = 63
-# The per-date factor scores U have k rows per calendar date.
-MAX_SCORE_ROWS = MAX_CALENDAR_ROWS * 16
-MAX_SECTOR_ROWS = MAX_CALENDAR_ROWS * 64
+# Broadcast bounds: factor scores have k rows per calendar date and sector
+# indexes one row per sector and date; above the bound the planner shuffles.
+MAX_SCORE_ROWS = MAX_CALENDAR_ROWS
+MAX_SECTOR_ROWS = MAX_CALENDAR_ROWS
 
 
 def demeaned_returns(sec_returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
