@@ -4,6 +4,7 @@ from folio.functions.parse import (
     blank_to_null,
     is_finite,
     iso_date,
+    ordered_sum,
     text_double,
     text_long,
     utc_date,
@@ -13,6 +14,6 @@ from folio.functions.ids import dense_ids
 from folio.functions.joins import bounded_broadcast
 
 __all__ = [
-    "blank_to_null", "is_finite", "iso_date", "text_double", "text_long",
+    "blank_to_null", "is_finite", "iso_date", "ordered_sum", "text_double", "text_long",
     "utc_date", "utc_iso_seconds", "dense_ids", "bounded_broadcast",
 ]

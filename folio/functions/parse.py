@@ -58,3 +58,10 @@ def utc_date(c) -> Column:
 def utc_iso_seconds(c) -> Column:
     """A timestamp as ISO text in UTC, whole seconds, with a Z suffix."""
     return F.date_format(_as_utc(c), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+def ordered_sum(c):
+    """Sum of a group's values added in ascending order, so the result does not
+    depend on how rows were partitioned or arrived. For groups bounded by a
+    portfolio's holdings (the values of one portfolio and date)."""
+    return F.aggregate(F.array_sort(F.collect_list(_col(c))), F.lit(0.0), lambda acc, x: acc + x)

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions import bounded_broadcast
+from folio.functions import bounded_broadcast, ordered_sum
 from folio.operators.gold import MAX_CALENDAR_ROWS
 
 BENCHMARK = "SPY"
@@ -34,9 +34,13 @@ def trailing(n: int) -> Window:
 
 
 def portfolio_value_daily(positions: DataFrame) -> DataFrame:
-    """One row per (portfolio, valued date): summed position value and position count."""
+    """One row per (portfolio, valued date): summed position value and position count.
+
+    The sum adds the day's position values in ascending order, so the value is
+    the same bit for bit whatever the partitioning.
+    """
     return (positions.groupBy("portfolio_id", "date_id", "trade_date")
-            .agg(F.sum("position_value").alias("portfolio_value"),
+            .agg(ordered_sum("position_value").alias("portfolio_value"),
                  F.count("*").cast("int").alias("n_positions")))
 
 
