@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every folio session wants: UTC timestamps, adaptive execution with
-# skew handling, and no web UI.
+# skew handling, and no web UI. Date-partitioned tables hold one folder per
+# trading day, so two file settings matter: a lower open cost lets a read task
+# take many small per-day files (large files are unaffected), and partition
+# discovery lists the day folders with a bounded number of tasks.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
 }
 
