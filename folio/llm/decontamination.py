@@ -17,7 +17,7 @@ from folio.sources.tables import read_table
 WINDOW = 10
 # Share of hit words from which a document is dropped instead of cut.
 MAX_COVERAGE = 0.8
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # Bytes after which a word ends become spaces, A-Z become lower case.
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                 for c in range(256))

@@ -4,7 +4,8 @@ Each source's share of the mix is filled by whole documents: all of them as
 often as the target holds the source completely, and once more those whose
 hash lies below a threshold. The threshold comes from histograms of words by
 hash bucket, refined only inside the bucket where the budget ends, so no
-document is ever sorted.
+document is ever sorted. What the first document beyond the threshold is too
+long for goes to smaller ones, below a second threshold.
 """
 
 from __future__ import annotations
@@ -58,12 +59,13 @@ def _digit(level: int) -> Column:
 
 
 def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
-    """The hash below which each source's documents fill its ``budget`` of words.
+    """The hash at which each source's documents exceed its ``budget`` of words.
 
     ``rows`` hold ``source``, ``size`` and a ``hash`` of LEVELS digits. Each
     level sums sizes by source and digit among the rows that share the digits
-    found so far, and keeps the digit in which the budget ends. The last digit
-    goes in if that brings the sum closer to the budget.
+    found so far, and keeps the digit in which the budget ends. Returns
+    ``_source``, the ``threshold``, the words ``left`` below it, and the size
+    that stands at the threshold; no row for a source that stays within budget.
     """
     found = budgets.select(F.col("source").alias("_source"), F.col("budget"), F.lit(0).cast("long").alias("prefix"))
     order = Window.partitionBy("_source").orderBy("digit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -81,8 +83,7 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
                  .select("_source", F.col("end.budget").alias("budget"), F.col("end.size").alias("end_size"),
                          (F.col("prefix") * (1 << DIGIT_BITS) + F.col("end.digit")).alias("prefix")))
         found = bounded_broadcast(checkpointed(found), BROADCAST_SOURCES)
-    closer = (F.col("budget") * 2 > F.col("end_size")).cast("long")
-    return found.select(F.col("_source"), (F.col("prefix") + closer).alias("threshold"))
+    return found.select(F.col("_source"), F.col("prefix").alias("threshold"), F.col("budget").alias("left"), "end_size")
 
 
 def plan_mix(docs: DataFrame, key: str = "doc_id", weights: DataFrame | None = None,
@@ -109,14 +110,22 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", weights: DataFrame | None = N
     targets = checkpointed(source_targets(sized, max_repeats)
                            .withColumn("rounds", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
                            .withColumn("budget", F.col("target") - F.col("rounds") * F.col("source_size")))
-    thresholds = hash_thresholds(rows, targets.where("budget > 0"))
-    rules = checkpointed(targets.join(thresholds, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", "rounds",
-        F.coalesce("threshold", F.lit(0)).alias("threshold")))
-    rules = bounded_broadcast(rules, BROADCAST_SOURCES)
-    return (rows.join(rules, F.col("source").eqNullSafe(F.col("_source")))
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    first = hash_thresholds(rows, targets.where("budget > 0"))
+    smaller = rows.join(first, same).where("hash >= threshold and size > 0 and size <= left").select(*rows.columns)
+    closer = (F.col("left") * 2 > F.col("end_size")).cast("long")
+    second = hash_thresholds(smaller, first.select(F.col("_source").alias("source"), F.col("left").alias("budget")))
+    second = second.select(F.col("_source").alias("_also"), (F.col("threshold") + closer).alias("second"))
+    rules = checkpointed(
+        targets.join(first, same, "left").drop("_source")
+        .join(second, F.col("source").eqNullSafe(F.col("_also")) & F.col("threshold").isNotNull(), "left")
+        .select(F.col("source").alias("_source"), "source_size", "target", "rounds", "threshold", "left",
+                F.coalesce("second", F.lit(1 << DIGIT_BITS * LEVELS)).alias("second")))
+    once_more = F.coalesce((F.col("hash") < F.col("threshold")) | (
+        (F.col("hash") < F.col("second")) & (F.col("size") > 0) & (F.col("size") <= F.col("left"))), F.lit(False))
+    return (rows.join(bounded_broadcast(rules, BROADCAST_SOURCES), same)
             .select(key, "size", "source_size", "target",
-                    (F.col("rounds") + (F.col("hash") < F.col("threshold")).cast("long")).cast("int").alias("copies")))
+                    (F.col("rounds") + once_more.cast("long")).cast("int").alias("copies")))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
