@@ -4,7 +4,8 @@ An unpartitioned ``row_number()`` window moves every key to a single task.
 Here the keys are range partitioned in id order and sorted within each
 partition; ``monotonically_increasing_id`` then encodes (partition, position)
 for free, and each partition is shifted by the sizes of the partitions before
-it. The offset table has one row per range partition, so broadcasting it is
+it. The range bounds are sampled, so the numbered rows are checkpointed: sizes
+and ids must come from the same division. The offset table has one row per range partition, so broadcasting it is
 bounded by the partition count.
 """
 
@@ -31,7 +32,8 @@ def dense_ids(keys: DataFrame, order_cols: list[str], id_col: str,
     ranged = (keys.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
               .withColumn("_mid", mid)
               .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-              .withColumn("_local", F.col("_mid") - F.shiftleft("_part", _POSITION_BITS) + 1))
+              .withColumn("_local", F.col("_mid") - F.shiftleft("_part", _POSITION_BITS) + 1)
+              .checkpoint())
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Decimal numbers, NaN and infinities; not the type suffixes or hexadecimal that a cast would take.
+NUMBER_PATTERN = r"^(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?|nan)$"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -25,7 +27,8 @@ def blank_to_null(c) -> Column:
 
 def text_double(c) -> Column:
     """Text to double: surrounding spaces ignored, 'NaN' is NaN, junk is NULL."""
-    return F.trim(_col(c)).try_cast("double")
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def text_long(c) -> Column:

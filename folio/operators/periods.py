@@ -28,3 +28,16 @@ def period_performance(performance: DataFrame, grain: str = "month") -> DataFram
     return per.select("portfolio_id", start, "closing_date", "closing_value",
                       (F.col("closing_value") / base - 1).alias("period_return"),
                       "worst_drawdown", "n_days")
+
+
+def weekly_performance(performance: DataFrame) -> DataFrame:
+    """:func:`period_performance` by ISO week, Monday to Sunday.
+
+    A week belongs to the year of its Thursday, so one that spans a year end is
+    one row.
+    """
+    thursday = F.date_add("period_start", 3)
+    return period_performance(performance, "week").select(
+        "portfolio_id", F.col("period_start").alias("week_start"), F.year(thursday).alias("iso_year"),
+        F.weekofyear("period_start").alias("iso_week"), "closing_date", "closing_value",
+        "period_return", "worst_drawdown", "n_days")

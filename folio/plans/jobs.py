@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio import schemas
-from folio.operators import gold, kpi, quality, silver
+from folio.operators import gold, ingest, kpi, quality, silver
 from folio.plans.layers import DEFAULT_RUN_TS
 from folio.session import new_run_dir
 from folio.sources import catalog, sinks
@@ -42,6 +42,10 @@ class Warehouse:
     def bronze_payloads(self) -> str:
         return self.path("bronze", "eod_payloads")
 
+    @property
+    def request_bars(self) -> str:
+        return self.path("bronze", "request_bars")
+
     @property
     def bronze_audit(self) -> str:
         return self.path("bronze", "request_meta")
@@ -113,6 +117,17 @@ def read_payload_store(spark: SparkSession, wh: Warehouse) -> DataFrame:
             .select("date", "ticker", "payload", "landed_at"))
 
 
+_REQUEST_BAR = ", ".join(["pos int", "trade_date string",
+                          *(f"{f} string" for f in ingest.BAR_TEXT_FIELDS), "landed_at timestamp"])
+REQUEST_BARS_SCHEMA = f"ticker string, bars array<struct<{_REQUEST_BAR}>>, date string"
+
+
+def read_request_bars(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The bars that the current body of each daily request carries, one array per request."""
+    stored = sinks.read_or_none(spark, wh.request_bars, REQUEST_BARS_SCHEMA)
+    return spark.createDataFrame([], REQUEST_BARS_SCHEMA) if stored is None else stored
+
+
 def read_silver_backfill(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Silver rows of the backfilled records alone (what daily landings merge with)."""
     return (spark.read.schema(catalog._reorder(schemas.SILVER_PRICES, "trade_date"))
@@ -123,18 +138,16 @@ def read_silver_backfill(spark: SparkSession, wh: Warehouse) -> DataFrame:
 # -- Silver -------------------------------------------------------------------
 
 def build_silver_prices(bars: DataFrame, wh: Warehouse, run_ts=DEFAULT_RUN_TS,
-                        source: str = silver.DEFAULT_SOURCE, start=None, end=None) -> None:
+                        source: str = silver.DEFAULT_SOURCE, whole: bool = False,
+                        table: str = "silver_market_price_daily") -> None:
     """Type, validate, dedupe and stamp landed bars; write Silver by trade_date,
-    replacing only the dates present."""
-    out = silver.silver_prices(bars, run_ts, source)
-    if start is not None:
-        out = out.where(F.col("trade_date") >= F.lit(start).cast("date"))
-    if end is not None:
-        out = out.where(F.col("trade_date") <= F.lit(end).cast("date"))
-    sinks.write_partitions(out, wh.silver("silver_market_price_daily"), ["trade_date"])
+    replacing only the dates present, or the ``whole`` table."""
+    write = sinks.replace_table if whole else sinks.write_partitions
+    write(silver.silver_prices(bars, run_ts, source), wh.silver(table), ["trade_date"])
 
 
-def build_silver_holdings(raw: DataFrame, wh: Warehouse, run_ts=DEFAULT_RUN_TS) -> None:
+def build_silver_holdings(raw: DataFrame, wh: Warehouse, run_ts=DEFAULT_RUN_TS,
+                          whole: bool = False) -> None:
     """Clean and validate raw holdings; write the name id table whole and the
     holdings by as_of_date. The validated rows feed both writes, so they are
     persisted for the job."""
@@ -144,18 +157,18 @@ def build_silver_holdings(raw: DataFrame, wh: Warehouse, run_ts=DEFAULT_RUN_TS)
     sinks.write_snapshot(ids, wh.silver("silver_dim_portfolio"))
     ids = sinks.read_or_none(raw.sparkSession, wh.silver("silver_dim_portfolio"))
     rows = silver.silver_holdings(raw, run_ts, ids)
-    sinks.write_partitions(rows, wh.silver("silver_portfolio_holdings"), ["as_of_date"])
+    write = sinks.replace_table if whole else sinks.write_partitions
+    write(rows, wh.silver("silver_portfolio_holdings"), ["as_of_date"])
     valid.unpersist()
 
 
 def quarantine_rejects(bars: DataFrame, raw_holdings: DataFrame, wh: Warehouse, run_ts) -> None:
     """Write rejected price and holdings rows, with reasons, partitioned by run."""
     rid = run_id_of(run_ts)
-    sinks.write_partitions(quality.rejected_price_rows(bars).withColumn("run_id", F.lit(rid)),
-                           wh.quarantine("rejected_price_rows"), ["run_id"])
-    sinks.write_partitions(quality.rejected_holding_rows(raw_holdings)
-                           .withColumn("run_id", F.lit(rid)),
-                           wh.quarantine("rejected_holding_rows"), ["run_id"])
+    sinks.write_run(quality.rejected_price_rows(bars), wh.quarantine("rejected_price_rows"),
+                    "run_id", rid)
+    sinks.write_run(quality.rejected_holding_rows(raw_holdings),
+                    wh.quarantine("rejected_holding_rows"), "run_id", rid)
 
 
 # -- Gold ---------------------------------------------------------------------
@@ -172,7 +185,7 @@ def load_price_fact(spark: SparkSession, wh: Warehouse, start=None, end=None) ->
         fact = fact.where(F.col("trade_date") >= F.lit(start).cast("date"))
     if end is not None:
         fact = fact.where(F.col("trade_date") <= F.lit(end).cast("date"))
-    sinks.write_partitions(fact, wh.gold("fact_market_price_daily"), ["trade_date"])
+    sinks.replace_table(fact, wh.gold("fact_market_price_daily"), ["trade_date"])
 
 
 def rebuild_dimensions(spark: SparkSession, wh: Warehouse) -> None:
@@ -194,8 +207,8 @@ def gold_positions(spark: SparkSession, wh: Warehouse, prices: DataFrame | None
 
 
 def load_positions(spark: SparkSession, wh: Warehouse) -> None:
-    sinks.write_partitions(gold_positions(spark, wh), wh.gold("fact_portfolio_position_daily"),
-                           ["trade_date"])
+    sinks.replace_table(gold_positions(spark, wh), wh.gold("fact_portfolio_position_daily"),
+                        ["trade_date"])
 
 
 def performance_from_gold(spark: SparkSession, wh: Warehouse,
@@ -206,8 +219,8 @@ def performance_from_gold(spark: SparkSession, wh: Warehouse,
 
 
 def load_performance(spark: SparkSession, wh: Warehouse) -> None:
-    sinks.write_partitions(performance_from_gold(spark, wh),
-                           wh.gold("fact_portfolio_performance_daily"), ["trade_date"])
+    sinks.replace_table(performance_from_gold(spark, wh),
+                        wh.gold("fact_portfolio_performance_daily"), ["trade_date"])
 
 
 def record_layer_counts(spark: SparkSession, wh: Warehouse, bars: DataFrame,
@@ -218,5 +231,4 @@ def record_layer_counts(spark: SparkSession, wh: Warehouse, bars: DataFrame,
         read_gold(spark, wh, "fact_market_price_daily"), read_silver_holdings(spark, wh),
         read_gold(spark, wh, "fact_portfolio_position_daily"),
         read_gold(spark, wh, "dim_portfolio"))
-    sinks.write_partitions(counts.withColumn("run_id", F.lit(run_id_of(run_ts))),
-                           wh.layer_counts, ["run_id"])
+    sinks.write_run(counts, wh.layer_counts, "run_id", run_id_of(run_ts))

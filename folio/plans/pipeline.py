@@ -11,6 +11,7 @@ series is recomputed from its whole position history).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,25 @@ PRICE_KEY = ["ticker", "trade_date"]
 
 # -- Step manifest (restart without redoing finished steps) -------------------
 
+FINISHED = "finished"
+
+
 def _done_steps(spark: SparkSession, wh: Warehouse, run_key: str) -> set[str]:
+    """Steps of a run that stopped before its end; none once a run has finished."""
     m = sinks.read_or_none(spark, wh.steps)
     if m is None:
         return set()
-    return {r.step for r in m.where(F.col("run_key") == run_key).select("step").distinct().collect()}
+    done: set[str] = set()
+    for step, _ in sorted(m.where(F.col("run_key") == run_key).select("step", "finished_at").collect(),
+                          key=lambda r: r.finished_at):
+        done = set() if step == FINISHED else done | {step}
+    return done
+
+
+def _input_key(*inputs: DataFrame) -> str:
+    """Names the files that a run reads, so that only a run over the same ones is resumed."""
+    files = "\n".join(f for df in inputs for f in sorted(df.inputFiles()))
+    return hashlib.sha256(files.encode()).hexdigest()[:16]
 
 
 def _mark(spark: SparkSession, wh: Warehouse, run_key: str, step: str) -> None:
@@ -74,18 +89,20 @@ def run_backfill(spark: SparkSession, wh: Warehouse, bars: DataFrame, raw_holdin
                  ) -> DataFrame:
     """Raw bars and holdings to Silver, dimensions and the three Gold facts.
 
-    Each step is an idempotent overwrite recorded in a manifest; after a stop,
-    a rerun with the same arguments skips finished steps and redoes the rest,
-    giving the same tables as one uninterrupted run. Returns the performance
+    Each step replaces its tables as a whole and is recorded in a manifest;
+    after a stop, a rerun with the same arguments and input files skips finished
+    steps and redoes the rest, giving the same tables as one uninterrupted run.
+    A run after a finished one starts anew. ``start`` and ``end`` limit the price
+    fact, and what follows from it, but not Silver. Returns the performance
     fact as written.
     """
-    key = f"backfill|{jobs.run_id_of(run_ts)}|{start}|{end}"
+    key = f"backfill|{jobs.run_id_of(run_ts)}|{start}|{end}|{_input_key(bars, raw_holdings)}"
     done = _done_steps(spark, wh, key)
     catalog.create_database(spark, wh.database)
     work = {
-        "silver_prices": lambda: jobs.build_silver_prices(bars, wh, run_ts, start=start, end=end),
+        "silver_prices": lambda: jobs.build_silver_prices(bars, wh, run_ts, whole=True),
         "price_fact": lambda: jobs.load_price_fact(spark, wh, start, end),
-        "silver_holdings": lambda: jobs.build_silver_holdings(raw_holdings, wh, run_ts),
+        "silver_holdings": lambda: jobs.build_silver_holdings(raw_holdings, wh, run_ts, whole=True),
         "dimensions": lambda: jobs.rebuild_dimensions(spark, wh),
         "positions": lambda: jobs.load_positions(spark, wh),
         "performance": lambda: jobs.load_performance(spark, wh),
@@ -99,6 +116,8 @@ def run_backfill(spark: SparkSession, wh: Warehouse, bars: DataFrame, raw_holdin
             _mark(spark, wh, key, name)
         if name == through:
             break
+    else:
+        _mark(spark, wh, key, FINISHED)
     _register(spark, wh)
     if through is not None and BACKFILL_STEPS.index(through) < BACKFILL_STEPS.index("performance"):
         return None
@@ -230,6 +249,36 @@ def _full_gold_refresh(spark: SparkSession, wh: Warehouse) -> None:
 
 # -- Daily --------------------------------------------------------------------
 
+def land_requests(spark: SparkSession, wh: Warehouse, payloads: DataFrame) -> DataFrame:
+    """Land daily responses: raw bodies, audit records and the bars of each request.
+
+    A request's current body decides its bars, so a later one, even an error,
+    takes the earlier bars away. Reads and writes only the days in ``payloads``.
+    Returns the (ticker, trade_date) keys, as text, that the requests carried
+    before or carry now.
+    """
+    sinks.upsert_partitions(payloads.select("ticker", "payload", "landed_at", "date"),
+                            wh.bronze_payloads, ["date", "ticker", "landed_at"], ["date"],
+                            schema=jobs.PAYLOAD_STORE_SCHEMA)
+    days = [r[0] for r in payloads.select("date").distinct().collect()]
+    cur = jobs.read_payload_store(spark, wh).where(F.col("date").isin(days))
+    sinks.write_partitions(ingest.request_audit(cur), wh.bronze_audit, ["partition_date"])
+    bars = (ingest.explode_payload_bars(cur).groupBy(F.col("request_date").alias("date"), "ticker")
+            .agg(F.collect_list(F.struct("pos", "trade_date", *ingest.BAR_TEXT_FIELDS, "landed_at")).alias("bars")))
+    now = cur.select("date", "ticker").distinct().join(bars, ["date", "ticker"], "left").select("ticker", "bars", "date")
+    before = jobs.read_request_bars(spark, wh).where(F.col("date").isin(days))
+    keys = (before.select("ticker", "bars").unionByName(now.select("ticker", "bars"))
+            .select("ticker", F.explode("bars.trade_date").alias("trade_date")).distinct().checkpoint())
+    sinks.write_partitions(now.checkpoint(), wh.request_bars, ["date"])
+    return keys
+
+
+def landed_records(spark: SparkSession, wh: Warehouse, through) -> DataFrame:
+    """One bar record per (trade_date, ticker) from all landed requests, up to a trade date."""
+    rows = jobs.read_request_bars(spark, wh).select("ticker", F.explode("bars").alias("b")).select("ticker", "b.*")
+    return ingest.land_payload_bars(rows.where(F.col("trade_date") <= F.lit(str(through))))
+
+
 def run_daily(spark: SparkSession, wh: Warehouse, payloads: DataFrame, day,
               run_ts=DEFAULT_RUN_TS, source: str = silver.DEFAULT_SOURCE,
               since=None) -> DataFrame:
@@ -237,33 +286,25 @@ def run_daily(spark: SparkSession, wh: Warehouse, payloads: DataFrame, day,
     given, on the days after ``since`` up to ``day``, to catch up) to Silver
     and Gold.
 
-    Raw bodies are kept under (date, ticker) with their audit records; their
-    bars are landed as one record per (trade_date, ticker), and Silver takes,
-    per key, the preferred of the backfilled Silver row and the landed record.
+    Silver takes, per key, the preferred of the backfilled Silver row and the
+    landed record; a key that a replaced body has left without either goes.
     Dimensions keep their ids and append new keys. Returns the performance fact.
     """
     keep_backfilled_silver(spark, wh)
     day = dt.date.fromisoformat(str(day))
     lo = day if since is None else dt.date.fromisoformat(str(since)) + dt.timedelta(days=1)
     days = [(lo + dt.timedelta(days=i)).isoformat() for i in range((day - lo).days + 1)]
-    todays = payloads.where(F.col("date").isin(days))
-    sinks.upsert_partitions(todays.select("ticker", "payload", "landed_at", "date"),
-                            wh.bronze_payloads, ["date", "ticker", "landed_at"], ["date"],
-                            schema=jobs.PAYLOAD_STORE_SCHEMA)
-    cur = jobs.read_payload_store(spark, wh).where(F.col("date").isin(days))
-    sinks.write_partitions(ingest.request_audit(cur), wh.bronze_audit, ["partition_date"])
-    landed = (ingest.land_payload_bars(ingest.explode_payload_bars(cur))
-              .where(F.col("trade_date") <= F.lit(day.isoformat())))
-    landed = sinks.upsert_partitions(landed, wh.path("bronze", "daily_bars"),
-                                     ["trade_date", "ticker"], ["trade_date"],
-                                     schema=jobs.BRONZE_STORE_SCHEMA)
-    # Per key, the preferred of the backfilled Silver row and the landed record.
-    landed_silver = silver.silver_prices(landed, run_ts, source)
-    keys = landed_silver.select(*PRICE_KEY).distinct()
-    backfilled = jobs.read_silver_backfill(spark, wh).join(keys, PRICE_KEY, "left_semi")
-    combined = silver.dedupe_prices(backfilled.unionByName(landed_silver))
+    touched = land_requests(spark, wh, payloads.where(F.col("date").isin(days)))
+    touched = touched.where(F.col("trade_date") <= F.lit(day.isoformat()))
+    records = landed_records(spark, wh, day).join(touched, ["ticker", "trade_date"], "left_semi")
+    landed_silver = silver.silver_prices(records, run_ts, source)
+    keys = (touched.select("ticker", silver.iso_date("trade_date").alias("trade_date"))
+            .where("ticker is not null and trade_date is not null").checkpoint())
+    backfilled = (_in_dates(jobs.read_silver_backfill(spark, wh), _dates(keys))
+                  .join(keys, PRICE_KEY, "left_semi"))
+    combined = silver.dedupe_prices(backfilled.unionByName(landed_silver)).checkpoint()
     _register(spark, wh)
-    dates = _apply_silver_changes(spark, wh, combined, keys.limit(0))
+    dates = _apply_silver_changes(spark, wh, combined, keys.join(combined, PRICE_KEY, "left_anti"))
     if dates:
         shifted = _refresh_dimensions(spark, wh, keep_ids=True)
         if shifted:

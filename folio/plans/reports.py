@@ -426,3 +426,8 @@ def rejected_runs(spark: SparkSession, root: str) -> DataFrame:
 def quarterly_performance(spark: SparkSession, root: str) -> DataFrame:
     """Closing value, return and worst drawdown per snapshot and calendar quarter."""
     return periods.period_performance(Layers(spark, root).performance, "quarter")
+
+
+def weekly_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Return, closing value and worst drawdown of each snapshot per ISO week."""
+    return periods.weekly_performance(Layers(spark, root).performance)

@@ -7,13 +7,11 @@ and returns the table it wrote, read back.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio import schemas
-from folio.operators import ingest, quality
+from folio.operators import ingest, quality, silver
 from folio.plans import jobs, pipeline
 from folio.plans.jobs import Warehouse, fresh_warehouse
 from folio.plans.layers import DEFAULT_RUN_TS
@@ -94,14 +92,21 @@ def run_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily(spark: SparkSession, root: str, day=None) -> DataFrame:
-    """Backfill, then catch up on daily responses through ``day`` (default: the
-    last requested day) in one incremental run; returns the performance fact."""
-    wh = _backfill(spark, root, "daily")
-    payloads = read_table(spark, root, "eod_payloads")
-    span = payloads.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    day = span.hi if day is None else day
-    since = (dt.date.fromisoformat(span.lo) - dt.timedelta(days=1)).isoformat()
-    return pipeline.run_daily(spark, wh, payloads, day, since=since)
+    """Build Gold from the bars and the responses requested before ``day``
+    (default: the latest trade date that the responses carry), then add those of
+    ``day`` in a daily run; returns the performance fact."""
+    wh = fresh_warehouse(spark, "daily")
+    payloads, bars = read_table(spark, root, "eod_payloads"), read_table(spark, root, "eod_bars")
+    if day is None:
+        day = (ingest.explode_payload_bars(payloads)
+               .agg(F.max(silver.iso_date("trade_date"))).first()[0])
+    pipeline.land_requests(spark, wh, payloads.where(F.col("date") < F.lit(str(day))))
+    records = pipeline.landed_records(spark, wh, day).select(*schemas.BRONZE_BAR_COLUMNS)
+    pipeline.run_backfill(spark, wh, bars.select(*schemas.BRONZE_BAR_COLUMNS).unionByName(records),
+                          read_table(spark, root, "portfolio_holdings"), DEFAULT_RUN_TS,
+                          through="performance")
+    jobs.build_silver_prices(bars, wh, DEFAULT_RUN_TS, whole=True, table="silver_backfill_prices")
+    return pipeline.run_daily(spark, wh, payloads, day)
 
 
 def restate_corrections(spark: SparkSession, root: str) -> DataFrame:
@@ -125,8 +130,8 @@ def rejected_price_rows(spark: SparkSession, root: str) -> DataFrame:
     wh = fresh_warehouse(spark, "rejects")
     bars = read_table(spark, root, "eod_bars")
     rid = jobs.run_id_of(DEFAULT_RUN_TS)
-    sinks.write_partitions(quality.rejected_price_rows(bars).withColumn("run_id", F.lit(rid)),
-                           wh.quarantine("rejected_price_rows"), ["run_id"])
+    sinks.write_run(quality.rejected_price_rows(bars), wh.quarantine("rejected_price_rows"),
+                    "run_id", rid)
     return (spark.read.parquet(wh.quarantine("rejected_price_rows"))
             .where(F.col("run_id") == rid).select(*schemas.BRONZE_BAR_COLUMNS, "reasons"))
 
@@ -136,8 +141,7 @@ def rejected_holding_rows(spark: SparkSession, root: str) -> DataFrame:
     wh = fresh_warehouse(spark, "rejects")
     rid = jobs.run_id_of(DEFAULT_RUN_TS)
     rows = quality.rejected_holding_rows(read_table(spark, root, "portfolio_holdings"))
-    sinks.write_partitions(rows.withColumn("run_id", F.lit(rid)),
-                           wh.quarantine("rejected_holding_rows"), ["run_id"])
+    sinks.write_run(rows, wh.quarantine("rejected_holding_rows"), "run_id", rid)
     return (spark.read.parquet(wh.quarantine("rejected_holding_rows"))
             .where(F.col("run_id") == rid)
             .select("portfolio_name", "as_of_date", "ticker", "quantity", "reasons"))

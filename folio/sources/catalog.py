@@ -33,9 +33,9 @@ def register_table(spark: SparkSession, name: str, location: str, schema,
 
 
 def recover_partitions(spark: SparkSession, name: str) -> None:
-    """Pick up partition folders of ``name``; a table with no folder yet has none."""
+    """Bring the partitions of ``name`` in line with its folders; a table with no folder yet has none."""
     try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     except Exception as exc:
         if "does not exist" not in str(exc):
             raise

@@ -11,15 +11,40 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
 def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; one file set per partition."""
-    (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df``.
+
+    Rows are dealt by partition, but adaptive execution splits a large one over
+    several tasks and joins small ones.
+    """
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).format(fmt).save(path))
 
 
+def replace_table(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+    """Replace all partitions of a table; those without rows in ``df`` go.
+
+    ``df`` must not read the table.
+    """
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*by).format(fmt).save(path))
+
+
+def write_run(df: DataFrame, path: str, column: str, value, fmt: str = "parquet") -> None:
+    """Replace the one partition ``column = value`` with ``df``, written by the tasks that hold its rows."""
+    (df.withColumn(column, F.lit(value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).format(fmt).save(path))
+
+
+def empty_partition(df: DataFrame, path: str, column: str, value, fmt: str = "parquet") -> None:
+    """Leave the partition ``column = value`` without rows; ``df`` gives the columns."""
+    df.drop(column).limit(0).coalesce(1).write.mode("overwrite").format(fmt).save(f"{path}/{column}={value}")
+
+
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole table."""
     df.write.mode("overwrite").format(fmt).save(path)
@@ -48,7 +73,7 @@ def upsert_partitions(new: DataFrame, path: str, keys: list[str], by: list[str],
 
     Rows of touched partitions whose key (compared NULL-safely) is not in
     ``new`` are kept; every row of ``new`` is written; untouched partitions are
-    not rewritten. The merged rows are checkpointed to the shared folder before
+    neither read nor rewritten. The merged rows are checkpointed to the shared folder before
     their source partitions are overwritten. Returns the merged rows.
     """
     spark = new.sparkSession
@@ -57,8 +82,13 @@ def upsert_partitions(new: DataFrame, path: str, keys: list[str], by: list[str],
     if old is None:
         merged = new
     else:
-        touched = new.select(*by).distinct()
-        old_touched = old.join(touched, _null_safe_keys(old, touched, by), "left_semi")
+        # As literals, the first partition column's values prune the scan.
+        values = [r[0] for r in new.select(by[0]).distinct().collect()]
+        old_touched = old.where(F.col(by[0]).isin([v for v in values if v is not None])
+                                | (F.col(by[0]).isNull() if None in values else F.lit(False)))
+        if len(by) > 1:
+            touched = new.select(*by).distinct()
+            old_touched = old_touched.join(touched, _null_safe_keys(old_touched, touched, by), "left_semi")
         nk = new.select(*keys).distinct()
         kept = old_touched.join(nk, _null_safe_keys(old_touched, nk, keys), "left_anti")
         merged = kept.select(*cols).unionByName(new.select(*cols))
