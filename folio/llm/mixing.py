@@ -5,7 +5,7 @@ often as the target holds the source completely, and once more those whose
 hash lies below a threshold. The threshold comes from histograms of words by
 hash bucket, refined only inside the bucket where the budget ends, so no
 document is ever sorted. What the first document beyond the threshold is too
-long for goes to smaller ones, below a second threshold.
+long for goes to smaller ones, below further thresholds.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from folio.sources.tables import read_table
 # A document's hash has LEVELS digits of DIGIT_BITS bits; one histogram per digit.
 DIGIT_BITS = 12
 LEVELS = 5
+# How often what is left of a budget is filled with smaller documents.
+REFILLS = 2
 WORD = r"[^\x20\x09-\x0D]+"
 # Rules per source are broadcast up to this many sources and joined by shuffle beyond.
 BROADCAST_SOURCES = 100_000
@@ -86,6 +88,33 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select(F.col("_source"), F.col("prefix").alias("threshold"), F.col("budget").alias("left"), "end_size")
 
 
+def fill_budgets(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The steps that fill each source's ``budget`` of words with whole documents.
+
+    A step takes the documents whose hash is below its ``threshold`` and whose
+    size is at most its ``limit`` (null: any size). The document that ends a
+    step is too long for the words left, so the next step goes on from there
+    with those that are not. The last one takes that document too if this comes
+    closer to the budget. Returns ``_source`` and ``steps``.
+    """
+    found = hash_thresholds(rows, budgets).withColumn(
+        "steps", F.array(F.struct("threshold", F.lit(None).cast("long").alias("limit"))))
+    for _ in range(REFILLS):
+        smaller = (rows.join(found, F.col("source").eqNullSafe(F.col("_source")))
+                   .where("hash >= threshold and size > 0 and size <= left").select(*rows.columns))
+        more = hash_thresholds(smaller, found.select(F.col("_source").alias("source"), F.col("left").alias("budget")))
+        more = more.select(F.col("_source").alias("_also"), F.col("threshold").alias("next"),
+                           F.col("left").alias("rest"), F.col("end_size").alias("next_size"))
+        threshold = F.coalesce("next", F.lit(1 << DIGIT_BITS * LEVELS))
+        found = checkpointed(found.join(more, F.col("_source").eqNullSafe(F.col("_also")), "left").select(
+            "_source", threshold.alias("threshold"), F.coalesce("rest", F.lit(0)).cast("double").alias("left"),
+            F.coalesce("next_size", F.lit(0)).alias("end_size"),
+            F.concat("steps", F.array(F.struct(threshold.alias("threshold"), F.floor("left").alias("limit")))).alias("steps")))
+    closer = (F.col("left") * 2 > F.col("end_size")).cast("long")
+    last = F.struct((F.col("threshold") + closer).alias("threshold"), F.element_at("steps", -1)["limit"].alias("limit"))
+    return found.select("_source", F.concat("steps", F.array(last)).alias("steps"))
+
+
 def plan_mix(docs: DataFrame, key: str = "doc_id", weights: DataFrame | None = None,
              max_repeats: float = 3.0) -> DataFrame:
     """How often each document goes into the mix.
@@ -111,18 +140,11 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", weights: DataFrame | None = N
                            .withColumn("rounds", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
                            .withColumn("budget", F.col("target") - F.col("rounds") * F.col("source_size")))
     same = F.col("source").eqNullSafe(F.col("_source"))
-    first = hash_thresholds(rows, targets.where("budget > 0"))
-    smaller = rows.join(first, same).where("hash >= threshold and size > 0 and size <= left").select(*rows.columns)
-    closer = (F.col("left") * 2 > F.col("end_size")).cast("long")
-    second = hash_thresholds(smaller, first.select(F.col("_source").alias("source"), F.col("left").alias("budget")))
-    second = second.select(F.col("_source").alias("_also"), (F.col("threshold") + closer).alias("second"))
-    rules = checkpointed(
-        targets.join(first, same, "left").drop("_source")
-        .join(second, F.col("source").eqNullSafe(F.col("_also")) & F.col("threshold").isNotNull(), "left")
-        .select(F.col("source").alias("_source"), "source_size", "target", "rounds", "threshold", "left",
-                F.coalesce("second", F.lit(1 << DIGIT_BITS * LEVELS)).alias("second")))
-    once_more = F.coalesce((F.col("hash") < F.col("threshold")) | (
-        (F.col("hash") < F.col("second")) & (F.col("size") > 0) & (F.col("size") <= F.col("left"))), F.lit(False))
+    steps = fill_budgets(rows, targets.where("budget > 0").select("source", "budget"))
+    rules = checkpointed(targets.join(steps, same, "left").select(
+        F.col("source").alias("_source"), "source_size", "target", "rounds", "steps"))
+    once_more = F.coalesce(F.exists("steps", lambda step: (F.col("hash") < step["threshold"]) & (
+        step["limit"].isNull() | F.col("size").between(1, step["limit"]))), F.lit(False))
     return (rows.join(bounded_broadcast(rules, BROADCAST_SOURCES), same)
             .select(key, "size", "source_size", "target",
                     (F.col("rounds") + once_more.cast("long")).cast("int").alias("copies")))

@@ -37,7 +37,7 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
     assert (plan["copies"] <= 3).all() and len(plan) == 900
     plan["taken"] = plan["size"] * plan["copies"]
     for (_, target), part in plan.groupby(["source_size", "target"]):
-        assert part["taken"].sum() == pytest.approx(target, rel=0.02, abs=20)
+        assert part["taken"].sum() == pytest.approx(target, rel=0.01)
     assert sorted(map(tuple, plan[["doc_id", "copies"]].values)) == sorted(
         (r["doc_id"], r["copies"]) for r in plan_mix(docs.repartition(7)).collect())
 
