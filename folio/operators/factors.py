@@ -13,16 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions import bounded_broadcast
-from folio.operators.gold import MAX_CALENDAR_ROWS
-
 N_FACTORS = 3
 ITERATIONS = 12
 MIN_RETURNS = 63
-# Broadcast bounds: factor scores have k rows per calendar date and sector
-# indexes one row per sector and date; above the bound the planner shuffles.
-MAX_SCORE_ROWS = MAX_CALENDAR_ROWS
-MAX_SECTOR_ROWS = MAX_CALENDAR_ROWS
 
 
 def demeaned_returns(sec_returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -70,7 +63,8 @@ def principal_risk_factors(sec_returns: DataFrame, n_factors: int = N_FACTORS,
     """Leading eigenvectors of the security return covariance.
 
     Rows: (factor, ticker, loading, eigenvalue, explained_share), factor 1 the
-    largest. Each loading vector has unit length and a positive sum.
+    largest. Each loading vector has unit length and a positive sum. A security
+    with fewer than ``min_returns`` returns has one row with its ticker alone.
     """
     x = demeaned_returns(sec_returns, min_returns).persist()
     n_dates = x.select("trade_date").distinct().count()
@@ -86,7 +80,7 @@ def principal_risk_factors(sec_returns: DataFrame, n_factors: int = N_FACTORS,
                 .agg(F.sum(F.col("x") * F.col("v")).alias("u")))
 
     for _ in range(iterations):
-        u = bounded_broadcast(scores(v), MAX_SCORE_ROWS)
+        u = scores(v)
         w = (x.join(u, "trade_date").groupBy("ticker", "k")
              .agg((F.sum(F.col("x") * F.col("u")) / denom).alias("v")))
         v = _orthonormalise(w, n_factors).checkpoint()
@@ -109,7 +103,8 @@ def principal_risk_factors(sec_returns: DataFrame, n_factors: int = N_FACTORS,
                    (F.col("v") * F.col("_s")).alias("loading"), eig.alias("eigenvalue"),
                    (eig / F.lit(total_var)).alias("explained_share")))
     x.unpersist()
-    return out
+    too_short = sec_returns.select("ticker").distinct().join(tickers, "ticker", "left_anti")
+    return out.unionByName(too_short, allowMissingColumns=True)
 
 
 def canonical_sectors(sectors: DataFrame) -> DataFrame:
@@ -134,7 +129,7 @@ def infer_sectors(sec_returns: DataFrame, labelled: DataFrame, targets: DataFram
                   min_obs: int = 20) -> DataFrame:
     """Predict each target ticker's sector as the sector index its returns
     correlate with most (ties by sector name)."""
-    idx = bounded_broadcast(sector_indexes(sec_returns, labelled), MAX_SECTOR_ROWS)
+    idx = sector_indexes(sec_returns, labelled)
     r = (sec_returns.where(F.col("daily_return").isNotNull())
          .join(targets.select("ticker").distinct(), "ticker"))
     scored = (r.join(idx, "trade_date").groupBy("ticker", "sector")
@@ -149,11 +144,16 @@ def infer_sectors(sec_returns: DataFrame, labelled: DataFrame, targets: DataFram
 
 def infer_missing_sectors(sec_returns: DataFrame, holdings: DataFrame,
                           sectors: DataFrame) -> DataFrame:
-    """Predicted sector for each held ticker the sector table lacks or leaves NULL."""
+    """Predicted sector for each held ticker the sector table lacks or leaves NULL.
+
+    A ticker without enough returns in common with any sector has a NULL sector
+    and the ``reason`` ``too_few_returns``.
+    """
     labelled = canonical_sectors(sectors)
     held = holdings.select("ticker").distinct()
     targets = held.join(labelled, "ticker", "left_anti")
-    return infer_sectors(sec_returns, labelled, targets)
+    found = targets.join(infer_sectors(sec_returns, labelled, targets), "ticker", "left")
+    return found.withColumn("reason", F.when(F.col("predicted_sector").isNull(), "too_few_returns"))
 
 
 def sector_inference_accuracy(sec_returns: DataFrame, sectors: DataFrame,

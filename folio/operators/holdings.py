@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 
 OVERLAP_THRESHOLD = 0.5
-MINHASH_BANDS = 48
-MINHASH_ROWS = 3
 MINHASH_SIGNATURE = 480
+# Chance that banding misses a pair whose similarity is MINHASH_MARGIN above the threshold.
+MINHASH_MISS = 1e-9
+MINHASH_MARGIN = 0.1
 
 
 def snapshot_changes(holdings: DataFrame) -> DataFrame:
@@ -49,22 +50,20 @@ def snapshot_sets(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
             .select("portfolio_id", "ticker"))
 
 
-def _distinct_sets(members: DataFrame):
-    """Collapse identical ticker sets: (set_id, ticker) members and (portfolio_id, set_id).
+def _distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Collapse identical ticker sets: (set_id, tickers) sets and (portfolio_id, set_id) owners.
 
     A set is identified by two independent 64-bit hashes of its sorted tickers
     (forward and reversed), so no global numbering pass is needed. The keyed
     sets feed several joins, so they are checkpointed (computed once, lineage cut).
     """
     keyed = (members.groupBy("portfolio_id")
-             .agg(F.array_sort(F.collect_set("ticker")).alias("_tickers"))
-             .withColumn("set_id", F.struct(F.xxhash64("_tickers").alias("h1"),
-                                            F.xxhash64(F.reverse("_tickers")).alias("h2")))
+             .agg(F.array_sort(F.collect_set("ticker")).alias("tickers"))
+             .withColumn("set_id", F.struct(F.xxhash64("tickers").alias("h1"),
+                                            F.xxhash64(F.reverse("tickers")).alias("h2")))
              .checkpoint())
-    owners = keyed.select("portfolio_id", "set_id")
-    set_members = (keyed.select("set_id", "_tickers").dropDuplicates(["set_id"])
-                   .select("set_id", F.explode("_tickers").alias("ticker")).checkpoint())
-    return set_members, owners
+    return (keyed.select("set_id", "tickers").dropDuplicates(["set_id"]),
+            keyed.select("portfolio_id", "set_id"))
 
 
 def _expand_pairs(set_pairs: DataFrame, owners: DataFrame, cols: list[str],
@@ -91,7 +90,8 @@ def holding_overlap(holdings: DataFrame, portfolios: DataFrame,
     two sets with Jaccard >= t must share one of them. Sizes prune further
     (|B| >= t |A|). Candidates are then verified by exact intersection counts.
     """
-    members, owners = _distinct_sets(snapshot_sets(holdings, portfolios))
+    sets, owners = _distinct_sets(snapshot_sets(holdings, portfolios))
+    members = sets.select("set_id", F.explode("tickers").alias("ticker")).checkpoint()
     freq = members.groupBy("ticker").agg(F.count("*").alias("_df"))
     ranked = members.join(freq, "ticker")
     sized = ranked.withColumn("_n", F.count("*").over(Window.partitionBy("set_id")))
@@ -121,37 +121,43 @@ def holding_overlap(holdings: DataFrame, portfolios: DataFrame,
     return _expand_pairs(pairs, owners, cols, identical)
 
 
+def minhash_rows(threshold: float, signature: int = MINHASH_SIGNATURE) -> int:
+    """The most minhashes a band may hold for similar pairs to still share one.
+
+    Longer bands give fewer candidates. With all of the signature cut into bands
+    of ``r``, a pair of similarity ``s`` shares none with probability
+    ``(1 - s ** r) ** (signature // r)``.
+    """
+    similarity = min(1.0, threshold + MINHASH_MARGIN)
+    rows = 1
+    while rows < 16 and (1 - similarity ** (rows + 1)) ** (signature // (rows + 1)) <= MINHASH_MISS:
+        rows += 1
+    return rows
+
+
 def holding_overlap_minhash(holdings: DataFrame, portfolios: DataFrame,
                             threshold: float = OVERLAP_THRESHOLD,
-                            signature: int = MINHASH_SIGNATURE, bands: int = MINHASH_BANDS,
-                            rows: int = MINHASH_ROWS) -> DataFrame:
-    """Approximate similar pairs by MinHash: candidates share a band of
-    ``rows`` minhashes; the estimate is the share of equal minhashes in a
-    ``signature``-long signature (standard error below 0.023)."""
-    members, owners = _distinct_sets(snapshot_sets(holdings, portfolios))
-    sig = (members.select("set_id", "ticker",
-                          F.explode(F.sequence(F.lit(0), F.lit(signature - 1))).alias("seed"))
-           .groupBy("set_id", "seed").agg(F.min(F.xxhash64("ticker", "seed")).alias("h")))
-    band_key = (sig.where(F.col("seed") < bands * rows)
-                .groupBy("set_id", (F.col("seed") / rows).cast("int").alias("band"))
-                .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("seed", "h")))).alias("bk")))
-    ka = band_key.select(F.col("set_id").alias("set_a"), "band", "bk")
-    kb = band_key.select(F.col("set_id").alias("set_b"), "band", "bk")
+                            signature: int = MINHASH_SIGNATURE) -> DataFrame:
+    """Approximate similar pairs by MinHash: candidates share a band of minhashes,
+    whose length follows the threshold; the estimate is the share of equal
+    minhashes in a ``signature``-long signature (standard error below 0.023)."""
+    sets, owners = _distinct_sets(snapshot_sets(holdings, portfolios))
+    rows = minhash_rows(threshold, signature)
+    seeds = F.sequence(F.lit(0), F.lit(signature - 1))
+    signed = sets.select("set_id", F.transform(seeds, lambda seed: F.array_min(
+        F.transform("tickers", lambda ticker: F.xxhash64(ticker, seed)))).alias("sig")).checkpoint()
+    starts = F.sequence(F.lit(0), F.lit(signature // rows - 1))
+    bands = signed.select("set_id", F.posexplode(F.transform(
+        starts, lambda band: F.xxhash64(F.slice("sig", band * rows + 1, rows)))).alias("band", "bk"))
+    ka = bands.withColumnRenamed("set_id", "set_a")
+    kb = bands.withColumnRenamed("set_id", "set_b")
     cands = (ka.join(kb, ["band", "bk"]).where(F.col("set_a") < F.col("set_b"))
              .select("set_a", "set_b").distinct())
-    sa = sig.select(F.col("set_id").alias("set_a"), "seed", F.col("h").alias("ha"))
-    sb = sig.select(F.col("set_id").alias("set_b"), "seed", F.col("h").alias("hb"))
-    est = (cands.join(sa, "set_a").join(sb, ["set_b", "seed"])
-           .groupBy("set_a", "set_b")
-           .agg((F.count(F.when(F.col("ha") == F.col("hb"), 1)) / F.lit(signature))
-                .alias("est_jaccard"))
+    sa = signed.select(F.col("set_id").alias("set_a"), F.col("sig").alias("sig_a"))
+    sb = signed.select(F.col("set_id").alias("set_b"), F.col("sig").alias("sig_b"))
+    equal = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda same: same))
+    est = (cands.join(sa, "set_a").join(sb, "set_b")
+           .select("set_a", "set_b", (equal / F.lit(signature)).alias("est_jaccard"))
            .where(F.col("est_jaccard") >= threshold))
-    identical = members.select("set_id").distinct().withColumn("est_jaccard", F.lit(1.0))
+    identical = sets.select("set_id", F.lit(1.0).alias("est_jaccard"))
     return _expand_pairs(est, owners, ["est_jaccard"], identical)
-
-
-def minhash_band_recall(similarity: float, bands: int = MINHASH_BANDS,
-                        rows: int = MINHASH_ROWS) -> float:
-    """Probability that a pair of the given Jaccard similarity becomes a candidate."""
-    return 1.0 - (1.0 - similarity ** rows) ** bands
-

@@ -22,11 +22,12 @@ def _returns(spark, n_days=150, n_sec=24, seed=11):
 
 def test_principal_factors_match_numpy(spark):
     df, r, _ = _returns(spark)
+    df = df.union(df.where("ticker = 'S00'").limit(5).withColumn("ticker", F.lit("NEW")))
     out = factors.principal_risk_factors(df, n_factors=2, iterations=30, min_returns=10)
     x = r - r.mean(axis=0)
     vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
     order = np.argsort(vals)[::-1]
-    got = out.collect()
+    got = out.where("factor is not null").collect()
     for k in (1, 2):
         v = np.array([row.loading for row in sorted((g for g in got if g.factor == k),
                                                     key=lambda g: g.ticker)])
@@ -37,6 +38,20 @@ def test_principal_factors_match_numpy(spark):
         assert abs(ev - vals[order[k - 1]]) / vals[order[k - 1]] < 1e-6
 
 
+    assert [(g.ticker, g.loading) for g in out.where("factor is null").collect()] == [("NEW", None)]
+
+
+def test_every_unclassified_holding_gets_a_row(spark):
+    df, _, groups = _returns(spark)
+    sectors = spark.createDataFrame(
+        [(f"S{j:02d}", ["Alpha", "Beta"][g]) for j, g in enumerate(groups) if j > 1] + [("S01", None)],
+        "ticker string, sector string")
+    held = spark.createDataFrame([("S00",), ("S01",), ("S02",), ("NEW",), ("S00",)], "ticker string")
+    got = {r.ticker: (r.predicted_sector, r.reason)
+           for r in factors.infer_missing_sectors(df, held, sectors).collect()}
+    assert got == {"S00": ("Alpha", None), "S01": ("Beta", None), "NEW": (None, "too_few_returns")}
+
+
 def test_sector_inference_held_out(spark):
     df, _, groups = _returns(spark)
     sectors = spark.createDataFrame(

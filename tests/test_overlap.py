@@ -49,15 +49,16 @@ def test_exact_overlap_matches_brute_force(spark, threshold):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
-def test_minhash_overlap_within_tolerance(spark):
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8])
+def test_minhash_overlap_within_tolerance(spark, threshold):
     sets, h, dims = _sets(spark)
     got = {(r.portfolio_id_a, r.portfolio_id_b): r.est_jaccard
-           for r in holdings.holding_overlap_minhash(h, dims, 0.5).collect()}
+           for r in holdings.holding_overlap_minhash(h, dims, threshold).collect()}
     exact = _exact(sets, 0.0)
     for k, v in exact.items():
-        if v >= 0.6:
+        if v >= threshold + 0.1:
             assert k in got, k
-        if v < 0.4:
+        if v < threshold - 0.1:
             assert k not in got, k
     for k, est in got.items():
         assert abs(est - exact[k]) <= 0.1
