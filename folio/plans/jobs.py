@@ -59,6 +59,10 @@ class Warehouse:
     def quarantine(self, name: str) -> str:
         return self.path("quarantine", name)
 
+    @property
+    def rejected_runs(self) -> str:
+        return self.path("audit", "rejected_runs")
+
     @property
     def layer_counts(self) -> str:
         return self.path("audit", "layer_counts")
@@ -232,3 +236,23 @@ def record_layer_counts(spark: SparkSession, wh: Warehouse, bars: DataFrame,
         read_gold(spark, wh, "fact_portfolio_position_daily"),
         read_gold(spark, wh, "dim_portfolio"))
     sinks.write_run(counts, wh.layer_counts, "run_id", run_id_of(run_ts))
+
+
+# -- Ingest -------------------------------------------------------------------
+
+def plan_requests(runs: DataFrame, wh: Warehouse) -> DataFrame:
+    """The requests of ``runs``. Rejected runs are written with their reasons to
+    the warehouse's audit folder; if every run was rejected, the job fails."""
+    sinks.write_snapshot(ingest.rejected_runs(runs), wh.rejected_runs)
+    plan = ingest.plan_requests(runs)
+    ingest.require_requests(plan, runs)
+    return plan
+
+
+def explode_payload_bars(payloads: DataFrame, wh: Warehouse) -> DataFrame:
+    """The bars of all current responses. Bodies that are not a JSON list are
+    written with what is wrong to quarantine and don't stop the job."""
+    health = ingest.payload_health(payloads)
+    sinks.write_snapshot(health.where(F.col("status").isin("invalid_json", "not_list")),
+                         wh.quarantine("payloads"))
+    return ingest.explode_payload_bars(payloads)

@@ -362,11 +362,6 @@ def normalize_tickers(spark: SparkSession, root: str) -> DataFrame:
     return ingest.normalize_tickers(Layers(spark, root).table("ingest_runs"))
 
 
-def plan_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Request rows a fetcher would issue for each accepted run."""
-    return ingest.plan_requests(Layers(spark, root).table("ingest_runs"))
-
-
 def request_audit(spark: SparkSession, root: str) -> DataFrame:
     """One traceability record per landed daily request."""
     return ingest.request_audit(Layers(spark, root).table("eod_payloads"))
@@ -377,11 +372,6 @@ def current_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
     return ingest.current_raw_payloads(Layers(spark, root).table("eod_payloads"))
 
 
-def explode_payload_bars(spark: SparkSession, root: str) -> DataFrame:
-    """One row per bar of each current daily response, fields as text."""
-    return ingest.explode_payload_bars(Layers(spark, root).table("eod_payloads"))
-
-
 def land_payload_bars(spark: SparkSession, root: str) -> DataFrame:
     """One bar record per (trade_date, ticker) from the daily responses."""
     return ingest.land_payload_bars(

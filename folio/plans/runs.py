@@ -182,14 +182,19 @@ def land_payload_bars(spark: SparkSession, root: str) -> DataFrame:
             .select(*schemas.BRONZE_BAR_COLUMNS))
 
 
+def plan_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Plan the requests of all runs, with a report of the rejected ones; returns the requests."""
+    return jobs.plan_requests(read_table(spark, root, "ingest_runs"), fresh_warehouse(spark, "plan"))
+
+
+def explode_payload_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One row per bar of each current daily response, with a report of the bodies that hold no list."""
+    return jobs.explode_payload_bars(read_table(spark, root, "eod_payloads"),
+                                     fresh_warehouse(spark, "explode-bars"))
+
+
 def _plan(spark: SparkSession, root: str, wh: Warehouse, mode: str) -> DataFrame:
-    """Plan the requested runs of one mode; rejected runs are written with their
-    reasons, and the job fails when every run of the mode was rejected."""
-    runs_df = read_table(spark, root, "ingest_runs").where(F.col("mode") == mode)
-    sinks.write_snapshot(ingest.rejected_runs(runs_df), wh.path("audit", f"rejected_{mode}_runs"))
-    plan = ingest.plan_requests(runs_df)
-    ingest.require_requests(plan, runs_df)
-    return plan
+    return jobs.plan_requests(read_table(spark, root, "ingest_runs").where(F.col("mode") == mode), wh)
 
 
 def ingest_daily_payloads(spark: SparkSession, root: str) -> DataFrame:

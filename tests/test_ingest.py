@@ -1,6 +1,9 @@
 import datetime as dt
 
+import pytest
+
 from folio.operators import ingest
+from folio.plans import jobs
 
 
 def _runs(spark, rows):
@@ -86,3 +89,26 @@ def test_request_audit_and_late_payloads(spark):
     assert a["AAA"].payload_bytes == 2 and a["AAA"].endpoint.endswith("/aaa/prices")
     late = {r.ticker: r.days_late for r in ingest.late_payloads(p).collect()}
     assert late == {"BBB": 2}
+
+
+def test_rejected_runs_are_reported_and_stop_a_run_without_requests(spark):
+    runs = _runs(spark, [(1, "daily", "AAA", "2024-01-12", "2024-01-12"),
+                         (2, "daily", "AAA", "2024-02-30", "2024-03-01")])
+    wh = jobs.fresh_warehouse(spark, "test-plan")
+    assert [r.run_id for r in jobs.plan_requests(runs, wh).collect()] == [1]
+    assert [(r.run_id, r.reason) for r in spark.read.parquet(wh.rejected_runs).collect()] == [(2, "bad_date")]
+    with pytest.raises(ValueError):
+        jobs.plan_requests(runs.where("run_id = 2"), wh)
+
+
+def test_bodies_without_a_list_are_reported_beside_the_bars(spark):
+    at = dt.datetime(2024, 1, 11)
+    # Bodies made up for the test, two of them deliberately broken.
+    p = spark.createDataFrame([("2024-01-10", "AAA", '[{"date":"2024-01-10T00:00:00Z","close":1}]', at),
+                               ("2024-01-10", "BBB", '{"detail":"no such symbol"}', at),
+                               ("2024-01-10", "CCC", "<html>", at)],
+                              "date string, ticker string, payload string, landed_at timestamp")
+    wh = jobs.fresh_warehouse(spark, "test-bodies")
+    assert [r.ticker for r in jobs.explode_payload_bars(p, wh).collect()] == ["AAA"]
+    bad = {r.ticker: r.status for r in spark.read.parquet(wh.quarantine("payloads")).collect()}
+    assert bad == {"BBB": "not_list", "CCC": "invalid_json"}
