@@ -106,10 +106,11 @@ def fill_budgets(rows: DataFrame, budgets: DataFrame) -> DataFrame:
         more = more.select(F.col("_source").alias("_also"), F.col("threshold").alias("next"),
                            F.col("left").alias("rest"), F.col("end_size").alias("next_size"))
         threshold = F.coalesce("next", F.lit(1 << DIGIT_BITS * LEVELS))
-        found = checkpointed(found.join(more, F.col("_source").eqNullSafe(F.col("_also")), "left").select(
+        found = bounded_broadcast(checkpointed(found.join(more, F.col("_source").eqNullSafe(F.col("_also")), "left").select(
             "_source", threshold.alias("threshold"), F.coalesce("rest", F.lit(0)).cast("double").alias("left"),
             F.coalesce("next_size", F.lit(0)).alias("end_size"),
-            F.concat("steps", F.array(F.struct(threshold.alias("threshold"), F.floor("left").alias("limit")))).alias("steps")))
+            F.concat("steps", F.array(F.struct(threshold.alias("threshold"), F.floor("left").alias("limit")))).alias("steps"))),
+            BROADCAST_SOURCES)
     closer = (F.col("left") * 2 > F.col("end_size")).cast("long")
     last = F.struct((F.col("threshold") + closer).alias("threshold"), F.element_at("steps", -1)["limit"].alias("limit"))
     return found.select("_source", F.concat("steps", F.array(last)).alias("steps"))
