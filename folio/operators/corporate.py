@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions import iso_date, text_double, text_long
+from folio.functions import is_finite, iso_date, text_double, text_long
 from folio.operators import silver
 from folio.operators.gold import usable_price
 
@@ -68,3 +68,24 @@ def recompute_adjusted_close(bars: DataFrame) -> DataFrame:
     out = parts.select("ticker", "trade_date", "close", "adj_close",
                        (F.col("close") * factor).alias("recomputed_adj_close"))
     return out.withColumn("rel_diff", F.col("recomputed_adj_close") / F.col("adj_close") - 1)
+
+
+def dividend_income(actions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Cash dividends on each snapshot's holdings after its as_of_date.
+
+    ``snapshots`` has a row per holding (portfolio_id, as_of_date, ticker,
+    quantity). Shares follow the splits up to and including the dividend's
+    date; a split factor that is not finite and above 0 leaves them unchanged.
+    """
+    def positive(c):
+        return is_finite(F.col(c)) & (F.col(c) > 0)
+
+    since = (Window.partitionBy("portfolio_id", "ticker").orderBy("trade_date")
+             .rowsBetween(Window.unboundedPreceding, 0))
+    later = (snapshots.join(actions.select("ticker", "trade_date", "div_cash", "split_factor"), "ticker")
+             .where(F.col("trade_date") > F.col("as_of_date")))
+    factor = F.when(positive("split_factor"), F.col("split_factor")).otherwise(1.0)
+    return (later.withColumn("shares", F.col("quantity") * F.product(factor).over(since))
+            .where(positive("div_cash"))
+            .select("portfolio_id", "ticker", "trade_date", "shares", "div_cash",
+                    (F.col("shares") * F.col("div_cash")).alias("income")))

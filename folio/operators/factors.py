@@ -9,10 +9,14 @@ orthonormalisation and the final rotation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.operators.gold import usable_price
+
 N_FACTORS = 3
 ITERATIONS = 12
 MIN_RETURNS = 63
@@ -119,25 +123,34 @@ def canonical_sectors(sectors: DataFrame) -> DataFrame:
 
 
 def sector_indexes(sec_returns: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Equal-weight daily return of each sector's classified members."""
-    return (sec_returns.where(F.col("daily_return").isNotNull())
-            .join(labelled, "ticker")
-            .groupBy("sector", "trade_date").agg(F.avg("daily_return").alias("index_return")))
+    """Equal-weight return of each sector's classified members per date, beside
+    that of all classified tickers (``market_return``)."""
+    members = sec_returns.where(F.col("daily_return").isNotNull()).join(labelled, "ticker")
+    market = members.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
+    return (members.groupBy("sector", "trade_date").agg(F.avg("daily_return").alias("index_return"))
+            .join(market, "trade_date"))
 
 
 def infer_sectors(sec_returns: DataFrame, labelled: DataFrame, targets: DataFrame,
                   min_obs: int = 20) -> DataFrame:
-    """Predict each target ticker's sector as the sector index its returns
-    correlate with most (ties by sector name)."""
+    """Predict each target ticker's sector from its returns.
+
+    Chosen is the sector whose index correlates most with the ticker once the
+    market's return is taken from both. With fewer than ``min_obs`` shared
+    returns it is the one whose returns lie nearest. Ties go by sector name.
+    """
     idx = sector_indexes(sec_returns, labelled)
     r = (sec_returns.where(F.col("daily_return").isNotNull())
          .join(targets.select("ticker").distinct(), "ticker"))
+    own, index, market = F.col("daily_return"), F.col("index_return"), F.col("market_return")
     scored = (r.join(idx, "trade_date").groupBy("ticker", "sector")
-              .agg(F.corr("daily_return", "index_return").alias("correlation"),
+              .agg(F.corr(own - market, index - market).alias("_corr"),
+                   F.avg((own - index) * (own - index)).alias("_distance"),
                    F.count("*").cast("int").alias("n_obs"))
-              .where((F.col("n_obs") >= min_obs) & F.col("correlation").isNotNull()
-                     & ~F.isnan("correlation")))
-    w = Window.partitionBy("ticker").orderBy(F.col("correlation").desc(), F.col("sector"))
+              .withColumn("correlation", F.when((F.col("n_obs") >= min_obs) & ~F.isnan("_corr"), F.col("_corr"))))
+    # Rounded, so that the order in which returns were added cannot decide a tie.
+    w = Window.partitionBy("ticker").orderBy(F.round("correlation", 9).desc_nulls_last(),
+                                             F.round("_distance", 12), "sector")
     return (scored.withColumn("_r", F.row_number().over(w)).where("_r = 1")
             .select("ticker", F.col("sector").alias("predicted_sector"), "correlation", "n_obs"))
 
@@ -146,25 +159,40 @@ def infer_missing_sectors(sec_returns: DataFrame, holdings: DataFrame,
                           sectors: DataFrame) -> DataFrame:
     """Predicted sector for each held ticker the sector table lacks or leaves NULL.
 
-    A ticker without enough returns in common with any sector has a NULL sector
-    and the ``reason`` ``too_few_returns``.
+    A ticker without returns in common with any sector has a NULL sector
+    and the ``reason`` ``no_returns``.
     """
     labelled = canonical_sectors(sectors)
     held = holdings.select("ticker").distinct()
     targets = held.join(labelled, "ticker", "left_anti")
     found = targets.join(infer_sectors(sec_returns, labelled, targets), "ticker", "left")
-    return found.withColumn("reason", F.when(F.col("predicted_sector").isNull(), "too_few_returns"))
+    return found.withColumn("reason", F.when(F.col("predicted_sector").isNull(), "no_returns"))
 
 
-def sector_inference_accuracy(sec_returns: DataFrame, sectors: DataFrame,
-                              holdout_every: int = 4) -> DataFrame:
-    """Held-out check: hide every ``holdout_every``-th classified ticker (by hash),
-    predict it from the rest, and report how many predictions match."""
-    labelled = canonical_sectors(sectors)
-    bucket = F.abs(F.xxhash64("ticker")) % holdout_every
-    hidden = labelled.where(bucket == 0)
-    train = labelled.where(bucket != 0)
-    pred = infer_sectors(sec_returns, train, hidden)
-    return (pred.join(hidden, "ticker")
-            .agg(F.count("*").alias("n_predicted"),
-                 F.count(F.when(F.col("predicted_sector") == F.col("sector"), 1)).alias("n_correct")))
+def weekly_returns(closes: DataFrame) -> DataFrame:
+    """Each ticker's return against its previous usable weekly close (the highest of repeated ones)."""
+    usable = (closes.where(usable_price()).groupBy("ticker", "trade_date")
+              .agg(F.max("adj_close").alias("adj_close")))
+    before = F.lag("adj_close").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    return usable.select("ticker", "trade_date", (F.col("adj_close") / before - 1).alias("daily_return"))
+
+
+def sector_inference_holdout(sec_returns: DataFrame, sectors: DataFrame, fraction: float = 0.2,
+                             seed: int = 0) -> DataFrame:
+    """Predict every classified ticker's sector from the tickers of other folds.
+
+    About ``fraction`` of the tickers are hidden at a time. Labels are compared
+    in lower case without surrounding spaces. A ticker without returns has a
+    NULL prediction, which counts as wrong.
+    """
+    folds = max(2, round(1 / fraction))
+    label = F.lower(F.trim("sector"))
+    labelled = (sectors.where(label != "")
+                .select("ticker", label.alias("sector"),
+                        F.pmod(F.xxhash64("ticker", F.lit(seed)), F.lit(folds)).alias("_fold")).checkpoint())
+    found = reduce(DataFrame.unionByName, [
+        infer_sectors(sec_returns, labelled.where(F.col("_fold") != k).drop("_fold"),
+                      labelled.where(F.col("_fold") == k)) for k in range(folds)])
+    return (labelled.join(found, "ticker", "left")
+            .select("ticker", "sector", "predicted_sector",
+                    F.coalesce(F.col("sector") == F.col("predicted_sector"), F.lit(False)).alias("correct")))

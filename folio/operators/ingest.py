@@ -11,9 +11,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from folio import schemas
 from folio.functions import iso_date, utc_date, utc_iso_seconds
@@ -81,45 +83,71 @@ def require_requests(plan: DataFrame, runs: DataFrame) -> None:
 
 # -- Fetching -----------------------------------------------------------------
 
-FETCH_SCHEMA = ("run_id bigint, mode string, ticker string, request_start date, "
-                "request_end date, payload string, status string, error string, attempts int")
+TRANSIENT = (429, 500, 502, 503, 504)
+ERROR_CHARS = 500
+FETCH_SCHEMA = ("request_date date, ticker string, outcome string, attempts int, status bigint, "
+                "body binary, error string")
 
+# A vendor's answer: HTTP status (None: no connection) and the bytes received.
+Answer = tuple[int | None, bytes | None]
 
-def fetch_payloads(requests: DataFrame, fetcher: Callable[[str, object, object], str],
-                   retries: int = 5, backoff_s: float = 1.0, partitions: int | None = None,
-                   sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """Turn request rows into raw response bodies on executors.
 
-    ``fetcher(ticker, start, end)`` returns the body text or raises. Transient
-    failures are retried with exponential backoff; a final failure becomes a
-    row with ``status='error'`` and the message, so one bad request does not
-    abort the others. ``partitions`` bounds the number of concurrent fetches.
-    Land the result before reusing it: a retried task fetches again.
+def fetch_responses(requests: DataFrame, ask: Callable[[dict, int], Answer | None], retries: int = 8,
+                    connection_retries: int = 5, backoff_s: float = 1.0,
+                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Fetch each request (``request_date``, ``ticker``) on executors; one row each.
+
+    ``ask(request, attempt)`` gets the request's columns and the attempt's number
+    from 0, and returns the answer, or None when there is none to be had.
+    Transient statuses and failed connections are retried with exponential
+    backoff, at most ``retries`` times, of which ``connection_retries`` after
+    failed connections. A request that fails has ``outcome`` 'failed' and an
+    ``error``, and does not stop the others. Land the result before reusing it: a
+    retried task fetches again.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            bodies, statuses, errors, attempts = [], [], [], []
-            for row in pdf.itertuples(index=False):
-                body, err, n = None, None, 0
-                for n in range(1, retries + 1):
-                    try:
-                        body = fetcher(row.ticker, row.request_start, row.request_end)
-                        err = None
-                        break
-                    except Exception as exc:
-                        err = f"{type(exc).__name__}: {exc}"
-                        if n < retries:
-                            sleep(backoff_s * 2 ** (n - 1))
-                bodies.append(body)
-                statuses.append("ok" if err is None else "error")
-                errors.append(err)
-                attempts.append(n)
-            yield pdf.assign(payload=bodies, status=statuses, error=errors, attempts=attempts)
-
-    req = requests.select("run_id", "mode", "ticker", "request_start", "request_end")
-    if partitions:
-        req = req.repartition(partitions)
-    return req.mapInPandas(run, FETCH_SCHEMA)
+    types = to_arrow_schema(StructType.fromDDL(FETCH_SCHEMA))
+
+    def fetch(request: dict) -> dict:
+        result = {"request_date": request["request_date"], "ticker": request["ticker"], "outcome": "failed",
+                  "attempts": 0, "status": None, "body": None, "error": "no answer"}
+        refused = 0
+        for attempt in range(retries + 1):
+            answer = ask(request, attempt)
+            if answer is None:
+                break
+            status, body = answer
+            result |= {"attempts": attempt + 1, "status": status}
+            if status == 200:
+                return result | {"outcome": "landed", "body": body or b"", "error": None}
+            text = (body or b"").decode("utf-8", "replace")[:ERROR_CHARS]
+            result["error"] = f"status {status}: {text}" if status is not None else "no connection"
+            refused += status is None
+            if status is not None and status not in TRANSIENT or refused > connection_retries:
+                break
+            if attempt < retries:
+                sleep(backoff_s * 2 ** attempt)
+        return result
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([fetch(r) for r in batch.to_pylist()], schema=types)
+
+    return requests.mapInArrow(run, FETCH_SCHEMA)
+
+
+def with_recorded_answers(requests: DataFrame, answers: DataFrame, most: int = 9) -> DataFrame:
+    """Add to each request the first ``most`` answers recorded for its date and ticker, in order."""
+    turn = F.row_number().over(Window.partitionBy("date", "ticker").orderBy("answer_id"))
+    taken = (answers.withColumn("_turn", turn).where(F.col("_turn") <= most).groupBy("date", "ticker")
+             .agg(F.array_sort(F.collect_list(F.struct("_turn", "status", "body"))).alias("answers")))
+    return (requests.withColumn("date", F.date_format("request_date", "yyyy-MM-dd"))
+            .join(taken, ["date", "ticker"], "left").drop("date"))
+
+
+def recorded_answer(request: dict, attempt: int) -> Answer | None:
+    """Answers from the record that :func:`with_recorded_answers` added, for :func:`fetch_responses`."""
+    answers = request["answers"] or []
+    return (answers[attempt]["status"], answers[attempt]["body"]) if attempt < len(answers) else None
 
 
 def replay_responses(requests: DataFrame, payloads: DataFrame) -> DataFrame:

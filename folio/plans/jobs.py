@@ -42,6 +42,10 @@ class Warehouse:
     def bronze_payloads(self) -> str:
         return self.path("bronze", "eod_payloads")
 
+    @property
+    def bronze_responses(self) -> str:
+        return self.path("bronze", "daily_responses")
+
     @property
     def request_bars(self) -> str:
         return self.path("bronze", "request_bars")
@@ -256,3 +260,24 @@ def explode_payload_bars(payloads: DataFrame, wh: Warehouse) -> DataFrame:
     sinks.write_snapshot(health.where(F.col("status").isin("invalid_json", "not_list")),
                          wh.quarantine("payloads"))
     return ingest.explode_payload_bars(payloads)
+
+
+def land_daily_responses(requests: DataFrame, ask, wh: Warehouse, run_ts=DEFAULT_RUN_TS, **limits) -> DataFrame:
+    """Fetch daily requests and land the bodies, byte for byte, with their audit records.
+
+    The run's outcome ('failed' if any request failed) is recorded last, in the
+    warehouse's audit folder. Returns one row per request.
+    """
+    spark = requests.sparkSession
+    fetched = ingest.fetch_responses(requests, ask, **limits).checkpoint()
+    landed = fetched.where(F.col("outcome") == "landed").select(
+        "ticker", F.col("body").alias("payload"), F.lit(run_ts).cast("timestamp").alias("landed_at"),
+        F.date_format("request_date", "yyyy-MM-dd").alias("date"))
+    sinks.upsert_partitions(landed, wh.bronze_responses, ["date", "ticker"], ["date"],
+                            schema="ticker string, payload binary, landed_at timestamp, date string")
+    sinks.write_partitions(ingest.request_audit(landed), wh.bronze_audit, ["partition_date"])
+    n_failed = F.count(F.when(F.col("outcome") == "failed", 1))
+    sinks.write_run(fetched.agg(F.count("*").alias("requests"), n_failed.alias("failed"),
+                                F.when(n_failed > 0, "failed").otherwise("succeeded").alias("outcome")),
+                    wh.path("audit", "fetch_runs"), "run_id", run_id_of(run_ts))
+    return fetched

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio import schemas
-from folio.operators import gold, ingest, kpi, silver
+from folio.operators import gold, ingest, kpi, quality, silver
 from folio.plans import jobs
 from folio.plans.jobs import Warehouse
 from folio.plans.layers import DEFAULT_RUN_TS
@@ -314,6 +314,52 @@ def run_daily(spark: SparkSession, wh: Warehouse, payloads: DataFrame, day,
     return jobs.read_gold(spark, wh, "fact_portfolio_performance_daily")
 
 
+# -- New snapshots ---------------------------------------------------------------
+
+def add_snapshots(spark: SparkSession, wh: Warehouse, raw_holdings: DataFrame,
+                  run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Take newly delivered holdings into a built warehouse.
+
+    A snapshot that is there already keeps its id and rows. Each table gets only
+    the snapshots it lacks, so a rerun after a stop completes the delivery and a
+    repeated one changes nothing. Rejected rows go to quarantine under the
+    delivery's run. Returns the performance fact.
+    """
+    sinks.write_run(quality.rejected_holding_rows(raw_holdings), wh.quarantine("rejected_delivered_holdings"),
+                    "run_id", jobs.run_id_of(run_ts))
+    snapshot = ["portfolio_name", "as_of_date"]
+    valid = raw_holdings.transform(silver.standardize_holdings).transform(silver.valid_holdings)
+    names = spark.read.parquet(wh.silver("silver_dim_portfolio"))
+    names = gold.append_ids(names, valid, ["portfolio_name"], "portfolio_id").checkpoint()
+    sinks.write_snapshot(names, wh.silver("silver_dim_portfolio"))
+    there = jobs.read_silver_holdings(spark, wh).select(*snapshot).distinct()
+    sinks.append_partitions(silver.silver_holdings(raw_holdings, run_ts, names)
+                            .join(there, snapshot, "left_anti").checkpoint(),
+                            wh.silver("silver_portfolio_holdings"), ["as_of_date"])
+
+    delivered = valid.select(*snapshot).distinct()
+    portfolios = gold.append_ids(jobs.read_gold(spark, wh, "dim_portfolio"), delivered, snapshot,
+                                 "portfolio_id").checkpoint()
+    sinks.write_snapshot(portfolios, wh.gold("dim_portfolio"))
+    mine = portfolios.join(delivered, snapshot, "left_semi").checkpoint()
+
+    def lacking(table: str) -> DataFrame:
+        ids = jobs.read_gold(spark, wh, table).select("portfolio_id").distinct()
+        return mine.join(ids, "portfolio_id", "left_anti")
+
+    fact = jobs.read_gold(spark, wh, "fact_market_price_daily")
+    positions = gold.position_fact(jobs.read_silver_holdings(spark, wh), fact,
+                                   lacking("fact_portfolio_position_daily"),
+                                   jobs.read_gold(spark, wh, "dim_security"), jobs.read_gold(spark, wh, "dim_date"))
+    sinks.append_partitions(positions.checkpoint(), wh.gold("fact_portfolio_position_daily"), ["trade_date"])
+    new = (jobs.read_gold(spark, wh, "fact_portfolio_position_daily")
+           .join(lacking("fact_portfolio_performance_daily"), "portfolio_id", "left_semi"))
+    sinks.append_partitions(kpi.performance_fact(new, fact).checkpoint(),
+                            wh.gold("fact_portfolio_performance_daily"), ["trade_date"])
+    _register(spark, wh)
+    return jobs.read_gold(spark, wh, "fact_portfolio_performance_daily")
+
+
 # -- Restatement ----------------------------------------------------------------
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:

@@ -566,6 +566,68 @@ SELECT portfolio_id, trade_date, daily_return, sqrt(252 * s) AS ewma_vol_ann FRO
                FROM rec JOIN rk ON rk.portfolio_id = rec.portfolio_id AND rk.k = rec.k + 1"""),
     recursive=True)
 
+POSITION_DRIFT = _with("""
+SELECT w.portfolio_id, w.security_id, w.ticker, w.trade_date, s.weight AS start_weight, w.weight,
+       w.weight - s.weight AS drift
+FROM weights w
+JOIN (SELECT portfolio_id, min(trade_date) AS d FROM vals GROUP BY portfolio_id) f USING (portfolio_id)
+JOIN weights s ON s.portfolio_id = w.portfolio_id AND s.security_id = w.security_id AND s.trade_date = f.d""")
+RISK_CONTRIBUTION = _with("""
+SELECT c.portfolio_id, c.security_id, c.ticker, CAST(count(*) AS INTEGER) AS n_returns,
+  CASE WHEN max(daily_return) > min(daily_return)
+       THEN covar_samp(contribution, daily_return) / var_samp(daily_return) END AS risk_share,
+  CASE WHEN max(daily_return) > min(daily_return)
+       THEN covar_samp(contribution, daily_return) / stddev_samp(daily_return) * sqrt(252) END AS volatility_part
+FROM contrib c JOIN perf p ON p.portfolio_id = c.portfolio_id AND p.trade_date = c.trade_date
+GROUP BY c.portfolio_id, c.security_id, c.ticker HAVING count(*) >= 2""")
+DIVIDEND_INCOME = _with("""
+SELECT s.portfolio_id, s.ticker, a.trade_date, s.quantity * product(b.f) AS shares, a.div_cash,
+       s.quantity * product(b.f) * a.div_cash AS income
+FROM snap s
+JOIN bars_kept a ON a.ticker = s.ticker AND a.trade_date > s.as_of_date AND isfinite(a.div_cash) AND a.div_cash > 0
+JOIN (SELECT ticker, trade_date,
+             CASE WHEN isfinite(split_factor) AND split_factor > 0 THEN split_factor ELSE 1 END AS f
+      FROM bars_kept) b
+  ON b.ticker = s.ticker AND b.trade_date > s.as_of_date AND b.trade_date <= a.trade_date
+GROUP BY s.portfolio_id, s.ticker, a.trade_date, a.div_cash, s.quantity""")
+LINKED_PORTFOLIO_PERFORMANCE = _with("""
+SELECT portfolio_name, trade_date, as_of_date, portfolio_value, daily_return, g - 1 AS cumulative_return,
+       g / max(g) OVER (PARTITION BY portfolio_name ORDER BY trade_date) - 1 AS drawdown
+FROM (SELECT *, product(1 + coalesce(daily_return, 0)) OVER (PARTITION BY portfolio_name ORDER BY trade_date) AS g
+      FROM linked)""", ("named", """
+SELECT d.portfolio_name, d.as_of_date, v.portfolio_id, v.trade_date, v.portfolio_value,
+       min(v.trade_date) OVER (PARTITION BY v.portfolio_id) AS first_date
+FROM vals v JOIN dim_portfolio d USING (portfolio_id)"""), ("in_force", """
+SELECT *, lag(trade_date) OVER w AS p, lag(portfolio_id) OVER w AS s, lag(portfolio_value) OVER w AS was
+FROM named n
+WHERE as_of_date = (SELECT max(m.as_of_date) FROM named m
+                    WHERE m.portfolio_name = n.portfolio_name AND m.first_date <= n.trade_date)
+WINDOW w AS (PARTITION BY portfolio_name ORDER BY trade_date)"""), ("linked", """
+SELECT i.portfolio_name, i.trade_date, i.as_of_date, i.portfolio_value, v.portfolio_value / i.was - 1 AS daily_return
+FROM in_force i LEFT JOIN vals v ON v.portfolio_id = i.s AND v.trade_date = i.trade_date"""))
+FETCH_DAILY_RESPONSES = _with("""
+SELECT r.d AS request_date, r.ticker, CASE WHEN l.status = 200 THEN 'landed' ELSE 'failed' END AS outcome,
+  CAST(coalesce(l.k, 0) AS INTEGER) AS attempts, l.status,
+  CASE WHEN l.status = 200 THEN coalesce(octet_length(l.body), 0) END AS payload_bytes,
+  CASE WHEN l.status = 200 THEN sha256(coalesce(l.body, ''::BLOB)) END AS payload_sha256,
+  CASE WHEN l.k IS NULL THEN 'no answer' WHEN l.status IS NULL THEN 'no connection'
+       WHEN l.status <> 200 THEN 'status ' || l.status || ': ' || left(coalesce(try(decode(l.body)), ''), 500) END AS error
+FROM (SELECT DISTINCT request_start AS d, ticker FROM plan WHERE mode = 'daily') r
+LEFT JOIN (SELECT date, ticker, max(k) AS k, 
+                  max_by(struct_pack(s := status, b := body), k).s AS status,
+                  max_by(struct_pack(s := status, b := body), k).b AS body
+           FROM turns WHERE final_before = 0 AND refused_before <= 5 AND k <= 9 GROUP BY date, ticker) l
+  ON l.date = strftime(r.d, '%Y-%m-%d') AND l.ticker = r.ticker""", ("turns", """
+SELECT *, row_number() OVER w AS k,
+  coalesce(sum(CASE WHEN status IS NOT NULL AND status NOT IN (429, 500, 502, 503, 504) THEN 1 ELSE 0 END)
+           OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS final_before,
+  coalesce(sum(CASE WHEN status IS NULL THEN 1 ELSE 0 END)
+           OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS refused_before
+FROM vendor_answers WINDOW w AS (PARTITION BY date, ticker ORDER BY answer_id)"""))
+ADD_PORTFOLIO_SNAPSHOTS = _with("""
+SELECT d.portfolio_name, d.as_of_date, p.* EXCLUDE (portfolio_id, date_id)
+FROM perf p JOIN dim_portfolio d USING (portfolio_id)""")
+
 ORACLES = {
     "build_silver_prices": BUILD_SILVER_PRICES,
     "build_silver_holdings": BUILD_SILVER_HOLDINGS,
@@ -627,4 +689,10 @@ ORACLES = {
     "stream_payload_bars": LAND_PAYLOAD_BARS,
     "payload_health": PAYLOAD_HEALTH,
     "ewma_volatility": EWMA_VOLATILITY,
+    "position_drift": POSITION_DRIFT,
+    "risk_contribution": RISK_CONTRIBUTION,
+    "dividend_income": DIVIDEND_INCOME,
+    "linked_portfolio_performance": LINKED_PORTFOLIO_PERFORMANCE,
+    "fetch_daily_responses": FETCH_DAILY_RESPONSES,
+    "add_portfolio_snapshots": ADD_PORTFOLIO_SNAPSHOTS,
 }

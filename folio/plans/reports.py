@@ -421,3 +421,37 @@ def quarterly_performance(spark: SparkSession, root: str) -> DataFrame:
 def weekly_performance(spark: SparkSession, root: str) -> DataFrame:
     """Return, closing value and worst drawdown of each snapshot per ISO week."""
     return periods.weekly_performance(Layers(spark, root).performance)
+
+
+def position_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each position's weight has moved since its snapshot's first valued date."""
+    L = Layers(spark, root)
+    return attribution.position_drift(attribution.position_weights(L.positions, L.dim_security))
+
+
+def risk_contribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each security's share of its portfolio's volatility."""
+    L = Layers(spark, root)
+    return attribution.risk_contribution(L.positions, L.dim_security)
+
+
+def dividend_income(spark: SparkSession, root: str) -> DataFrame:
+    """Cash dividends on each snapshot's holdings since its as_of_date."""
+    L = Layers(spark, root)
+    return corporate.dividend_income(corporate.corporate_actions(L.bars),
+                                     gold.snapshot_holdings(L.silver_holdings, L.dim_portfolio))
+
+
+def linked_portfolio_performance(spark: SparkSession, root: str) -> DataFrame:
+    """One performance series per portfolio name, linked over its snapshots."""
+    L = Layers(spark, root)
+    return kpi.linked_performance(L.performance, L.dim_portfolio)
+
+
+def stress_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Return of each snapshot's basket in each past fall of the benchmark."""
+    L = Layers(spark, root)
+    falls = risk.benchmark_falls(L.price_fact, L.benchmark).checkpoint()
+    days = falls.select(F.explode(F.array("peak_date", "trough_date")).alias("trade_date")).distinct()
+    prices = L.price_fact.join(days, "trade_date", "left_semi")
+    return risk.stress_replay(kpi.portfolio_value_daily(L.positions_with(prices, "all")), L.dim_portfolio, falls)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio import schemas
-from folio.operators import ingest, quality, silver
+from folio.operators import factors, ingest, quality, silver
 from folio.plans import jobs, pipeline
 from folio.plans.jobs import Warehouse, fresh_warehouse
 from folio.plans.layers import DEFAULT_RUN_TS
@@ -226,3 +226,50 @@ def ingest_backfill_bars(spark: SparkSession, root: str) -> DataFrame:
     sinks.upsert_partitions(best, wh.bronze_bars, ["trade_date", "ticker"], ["trade_date"],
                             schema=jobs.BRONZE_STORE_SCHEMA)
     return jobs.read_bronze_store(spark, wh)
+
+
+def fetch_daily_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every planned daily request from the recorded answers of the vendor and
+    land the bodies; returns each request's outcome with size and digest of its body."""
+    wh = fresh_warehouse(spark, "fetch")
+    requests = (_plan(spark, root, wh, "daily")
+                .select(F.col("request_start").alias("request_date"), "ticker").distinct())
+    requests = ingest.with_recorded_answers(requests, read_table(spark, root, "vendor_answers"))
+    fetched = jobs.land_daily_responses(requests, ingest.recorded_answer, wh, backoff_s=0)
+    return fetched.select("request_date", "ticker", "outcome", "attempts", "status",
+                          F.octet_length("body").cast("bigint").alias("payload_bytes"),
+                          F.sha2("body", 256).alias("payload_sha256"), "error")
+
+
+def add_portfolio_snapshots(spark: SparkSession, root: str, since: str = "2024-01-01") -> DataFrame:
+    """Build Gold from the snapshots before ``since``, then take in the later ones as
+    a delivery; returns the performance fact by portfolio name and as_of_date."""
+    wh = fresh_warehouse(spark, "add-snapshots")
+    raw = read_table(spark, root, "portfolio_holdings")
+    later = F.coalesce(silver.iso_date("as_of_date") >= F.lit(since).cast("date"), F.lit(False))
+    pipeline.run_backfill(spark, wh, read_table(spark, root, "eod_bars"), raw.where(~later), DEFAULT_RUN_TS,
+                          through="performance")
+    performance = pipeline.add_snapshots(spark, wh, raw.where(later))
+    return (performance.join(jobs.read_gold(spark, wh, "dim_portfolio"), "portfolio_id")
+            .select("portfolio_name", "as_of_date", *[c for c in performance.columns
+                                                      if c not in ("portfolio_id", "date_id")]))
+
+
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the late bar corrections to a built warehouse; returns the performance
+    rows that this changes, with the figures before and after."""
+    wh = _backfill(spark, root, "impact", land=True)
+    before = jobs.read_gold(spark, wh, "fact_portfolio_performance_daily").checkpoint()
+    after = pipeline.restate_corrections(spark, wh, read_table(spark, root, "bar_corrections"))
+    return quality.restatement_impact(before, after)
+
+
+def sector_inference_holdout(spark: SparkSession, root: str, fraction: float = 0.2, seed: int = 0) -> DataFrame:
+    """Predict each classified ticker's sector from the weekly closes of tickers not
+    hidden with it, and record the run's accuracy; returns the predictions."""
+    wh = fresh_warehouse(spark, "sector-holdout")
+    found = factors.sector_inference_holdout(factors.weekly_returns(read_table(spark, root, "weekly_closes")),
+                                             read_table(spark, root, "security_sectors"), fraction, seed).checkpoint()
+    sinks.write_run(found.agg(F.count("*").alias("labelled"), F.avg(F.col("correct").cast("int")).alias("accuracy")),
+                    wh.path("audit", "sector_accuracy"), "run_id", f"{fraction}-{seed}")
+    return found

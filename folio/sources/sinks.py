@@ -34,6 +34,11 @@ def replace_table(df: DataFrame, path: str, by: list[str], fmt: str = "parquet")
      .partitionBy(*by).format(fmt).save(path))
 
 
+def append_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+    """Add rows to a table and leave those that are there untouched."""
+    df.hint("rebalance", *by).write.mode("append").partitionBy(*by).format(fmt).save(path)
+
+
 def write_run(df: DataFrame, path: str, column: str, value, fmt: str = "parquet") -> None:
     """Replace the one partition ``column = value`` with ``df``, written by the tasks that hold its rows."""
     (df.withColumn(column, F.lit(value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["eod_bars", "bar_corrections", "eod_payloads", "request_meta", "ingest_runs",
-          "portfolio_holdings", "security_sectors"]
+          "portfolio_holdings", "security_sectors", "vendor_answers"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -49,7 +49,7 @@ def test_every_unclassified_holding_gets_a_row(spark):
     held = spark.createDataFrame([("S00",), ("S01",), ("S02",), ("NEW",), ("S00",)], "ticker string")
     got = {r.ticker: (r.predicted_sector, r.reason)
            for r in factors.infer_missing_sectors(df, held, sectors).collect()}
-    assert got == {"S00": ("Alpha", None), "S01": ("Beta", None), "NEW": (None, "too_few_returns")}
+    assert got == {"S00": ("Alpha", None), "S01": ("Beta", None), "NEW": (None, "no_returns")}
 
 
 def test_sector_inference_held_out(spark):
@@ -57,5 +57,6 @@ def test_sector_inference_held_out(spark):
     sectors = spark.createDataFrame(
         [(f"S{j:02d}", ["Alpha", "beta "][g], None) for j, g in enumerate(groups)],
         "ticker string, sector string, industry string")
-    acc = factors.sector_inference_accuracy(df, sectors, holdout_every=3).first()
-    assert acc.n_predicted > 0 and acc.n_correct == acc.n_predicted
+    got = factors.sector_inference_holdout(df, sectors, fraction=0.34).collect()
+    assert len(got) == len(groups) and all(r.correct for r in got)
+    assert {r.sector for r in got} == {"alpha", "beta"}

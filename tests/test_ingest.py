@@ -33,22 +33,23 @@ def test_plan_requests_rules(spark):
     assert n[(1, "AAA")] == 2 and (4, "") not in n
 
 
-def test_fetch_payloads_retries_and_records_failures(spark):
-    req = spark.createDataFrame(
-        [(1, "daily", "AAA", dt.date(2024, 1, 10), dt.date(2024, 1, 10)),
-         (1, "daily", "BAD", dt.date(2024, 1, 10), dt.date(2024, 1, 10))],
-        "run_id long, mode string, ticker string, request_start date, request_end date")
-
-    def fetcher(ticker, start, end):
-        if ticker == "BAD":
-            raise ConnectionError("made-up outage for the test")
-        return '[{"date":"%sT00:00:00.000Z","close":1.5,"adjClose":1.5}]' % start
-
-    out = {r.ticker: r for r in ingest.fetch_payloads(req, fetcher, retries=3,
-                                                      sleep=lambda s: None).collect()}
-    assert out["AAA"].status == "ok" and out["AAA"].attempts == 1
-    assert out["BAD"].status == "error" and out["BAD"].attempts == 3
-    assert "ConnectionError" in out["BAD"].error
+def test_fetch_retries_and_reports_failures(spark):
+    day = dt.date(2024, 1, 10)
+    # A vendor made up for the test: the statuses it answers with, one after another.
+    script = {"AAA": [200], "SLOW": [503, None, 429, 200], "GONE": [404, 200], "DOWN": [None] * 20, "BUSY": [500] * 20,
+              "MUTE": [], "STOP": [503]}
+
+    def ask(request, attempt):
+        statuses = script[request["ticker"]]
+        return (statuses[attempt], b"\xe9t\xe9" if statuses[attempt] else None) if attempt < len(statuses) else None
+
+    req = spark.createDataFrame([(day, t) for t in script], "request_date date, ticker string")
+    out = {r.ticker: r for r in ingest.fetch_responses(req, ask, sleep=lambda s: None).collect()}
+    assert {t: (r.outcome, r.attempts, r.status) for t, r in out.items()} == {
+        "AAA": ("landed", 1, 200), "SLOW": ("landed", 4, 200), "GONE": ("failed", 1, 404), "DOWN": ("failed", 6, None),
+        "BUSY": ("failed", 9, 500), "MUTE": ("failed", 0, None), "STOP": ("failed", 1, 503)}
+    assert bytes(out["AAA"].body) == b"\xe9t\xe9" and out["AAA"].error is None
+    assert "404" in out["GONE"].error and out["GONE"].body is None
 
 
 def test_payload_health_and_explode(spark):
