@@ -1,24 +1,24 @@
-"""Scoring texts with a bigram model kept in an Elias-Fano trie.
+"""Scoring texts with a trigram model kept in Elias-Fano tries.
 
 The words of all training texts are counted in Spark. Each segment of the
-contexts becomes a small trie: words, their counts, pointers to their
-successors, the successors and quantised probabilities. Executors map the
-segments into memory from local copies, so the model takes disk, not heap.
+contexts, single words and word pairs, becomes a small trie: contexts, pointers
+to their followers, the followers and their counts. Executors map the segments
+into memory from the shared checkpoint folder, so the model takes neither heap
+nor a copy on each machine.
 """
 
 from __future__ import annotations
 
 import functools
-import os
+import mmap
 import tempfile
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import xxhash
-from pyspark import SparkFiles
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +29,11 @@ from folio.sources.tables import read_table
 # The end of a text is a word of its own; this byte occurs in no UTF-8 text.
 END = b"\xff"
 DISCOUNT = 0.75
-# Rarer word pairs are counted, but left to the single words' probabilities.
-MIN_PAIRS = 2
-# Word pairs that a counting task holds before it hands them on.
-HELD_PAIRS = 1 << 22
-# A probability code is -STEPS * log2(p).
-STEPS = 9.0
+# Words that a counting task holds before it hands their pairs and triples on.
+HELD_WORDS = 1 << 22
+# Low bits of a word pair's hash that are left out, to keep the tries small.
+PAIR_SHIFT = np.uint64(16)
+SHIFTS = {"words": np.uint64(0), "pairs": PAIR_SHIFT}
 
 
 def word_hashes(texts: list[str | None]) -> np.ndarray:
@@ -59,30 +58,48 @@ def _segment_of(context: np.ndarray, segments: int) -> np.ndarray:
     return ((context >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
-def _count_pairs(segments: int):
-    """Count word pairs in a task and hand them on by segment of their first word."""
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One hash for each two words in a row, of which the lowest bits are 0."""
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ mixed >> np.uint64(32)) >> PAIR_SHIFT << PAIR_SHIFT
+
+
+def _contexts(context: np.ndarray, name: str) -> dict[str, np.ndarray]:
+    """Code distinct rising contexts by their distance from the first one."""
+    return {f"{name}.base": context[:1], **encode((context - context[:1]) >> SHIFTS[name], f"{name}.contexts")}
+
+
+def _count_followers(segments: int):
+    """Count what follows words and word pairs in a task, and hand it on by segment of these contexts."""
     def flush(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         words = np.concatenate([np.concatenate(([END_HASH], part)) for part in held])
         follows = np.ones(len(words), bool)
         follows[np.cumsum([0, *(len(part) + 1 for part in held[:-1])])] = False
         second = np.flatnonzero(follows)
-        context, word, n = _summed(words[second - 1], words[second].astype(np.uint32), np.ones(len(second), np.int64))
-        cuts = np.searchsorted(_segment_of(context, segments), np.arange(segments + 1))
-        rows = []
-        for segment, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if a < b:
-                names, sizes = np.unique(context[a:b], return_counts=True)
-                rows.append((segment, pack({"context": names, "followers": sizes.astype(np.uint32), "word": word[a:b],
-                                            "n": n[a:b].astype(np.uint32)})))
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows])],
-                                         names=["segment", "pairs"])
+        third = second[words[second - 1] != END_HASH]
+        rows: list[dict[str, np.ndarray]] = [{} for _ in range(segments)]
+        for name, at, context in (("words", second, words[second - 1]),
+                                  ("pairs", third, pair_hashes(words[third - 2], words[third - 1]))):
+            if not len(at):
+                continue
+            context, word, n = _summed(context, words[at].astype(np.uint32), np.ones(len(at), np.int64))
+            cuts = np.searchsorted(_segment_of(context, segments), np.arange(segments + 1))
+            for row, a, b in zip(rows, cuts, cuts[1:]):
+                if a < b:
+                    names, sizes = np.unique(context[a:b], return_counts=True)
+                    row |= {**_contexts(names, name), f"{name}.sizes": sizes.astype(np.min_scalar_type(sizes.max())),
+                            f"{name}.word": word[a:b], f"{name}.n": n[a:b].astype(np.min_scalar_type(n[a:b].max()))}
+        found = [(segment, pack(row)) for segment, row in enumerate(rows) if row]
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in found]), pa.array([r[1] for r in found])],
+                                         names=["segment", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 held.append(word_hashes(batch.column(0).slice(start, 512).to_pylist()))
-                if sum(map(len, held)) >= HELD_PAIRS:
+                if sum(map(len, held)) >= HELD_WORDS:
                     yield from flush(held)
                     held = []
         if held:
@@ -91,141 +108,173 @@ def _count_pairs(segments: int):
     return run
 
 
-def _codes(p: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(-STEPS * np.log2(np.maximum(p, 1e-12))), 0, 255).astype(np.uint8)
+class Level:
+    """Contexts of one length and what follows them, read in place."""
 
+    def __init__(self, arrays: dict[str, np.ndarray], name: str):
+        self.base, self.shift = arrays[f"{name}.base"], SHIFTS[name]
+        self.contexts, self.pointers, self.followers, self.counts = (
+            EliasFano(arrays, f"{name}.{part}") for part in ("contexts", "pointers", "followers", "counts"))
 
-def _decoded(codes: np.ndarray) -> np.ndarray:
-    return 2.0 ** (codes / -STEPS)
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """Each context's place, or -1 for an unknown one."""
+        wanted = (np.maximum(contexts, self.base) - self.base) >> self.shift
+        place = self.contexts.successor(wanted)
+        inside = np.minimum(place, self.contexts.n - 1)
+        return np.where((place < self.contexts.n) & (contexts >= self.base) & (self.contexts[inside] == wanted), place, -1)
 
-
-def build_segment(rows: pa.Table) -> pa.Table:
-    """Turn the counted pairs of one segment into its trie."""
-    parts = [unpack(np.frombuffer(r, np.uint8)) for r in rows["pairs"].to_pylist()]
-    context, word, n = _summed(np.concatenate([np.repeat(p["context"], p["followers"]) for p in parts]),
-                               np.concatenate([p["word"] for p in parts]),
-                               np.concatenate([p["n"] for p in parts]).astype(np.int64))
-    first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
-    totals = np.add.reduceat(n, first)
-    place = np.repeat(np.arange(len(first)), np.diff([*first, len(n)]))
-    kept = n >= MIN_PAIRS
-    p = (n[kept] - DISCOUNT) / totals[place[kept]]
-    followers = np.bincount(place[kept], minlength=len(first))
-    pointers = np.concatenate(([0], np.cumsum(followers)))
-    # Siblings rise by themselves; the last one of the context before is added to let all of them rise.
-    last = np.zeros(len(first), np.uint64)
-    ids = word[kept].astype(np.uint64) + np.uint64(1)
-    last[followers > 0] = ids[pointers[1:][followers > 0] - 1]
-    before = np.concatenate(([0], np.cumsum(last)[:-1])).astype(np.uint64)
-    levels = {**encode(context[first], "words"), **encode(np.concatenate(([0], np.cumsum(totals))), "counts"),
-              **encode(pointers, "pointers"), **encode(ids + before[place[kept]], "followers"),
-              "pair_codes": _codes(p), "rest_codes": _codes(1 - np.bincount(place[kept], p, len(first)))}
-    return pa.table({"segment": [rows["segment"][0].as_py()], "types": [len(first)], "tokens": [int(totals.sum())],
-                     "trie": pa.array([pack(levels)], pa.binary())})
-
-
-class Segment:
-    """The trie of one segment, read in place."""
-
-    def __init__(self, buffer: np.ndarray):
-        self.arrays = unpack(buffer)
-        self.words, self.counts, self.pointers, self.followers = (
-            EliasFano(self.arrays, name) for name in ("words", "counts", "pointers", "followers"))
-
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place (-1: unknown) and count."""
-        place = self.words.successor(words)
-        inside = np.minimum(place, self.words.n - 1)
-        known = (place < self.words.n) & (self.words[inside] == words)
-        counts = (self.counts[inside + 1] - self.counts[inside]).astype(np.int64)
-        return np.where(known, place, -1), counts * known
+    def totals(self, places: np.ndarray) -> np.ndarray:
+        """How often the contexts at some places occur."""
+        return (self.counts[self.pointers[places + 1].astype(np.int64)]
+                - self.counts[self.pointers[places].astype(np.int64)]).astype(np.int64)
 
     def follow(self, places: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs' own probabilities, and the share that each context leaves to single words."""
+        """The words' own probabilities, and the share that each context leaves to shorter ones."""
         start, stop = (self.pointers[places + i].astype(np.int64) for i in (0, 1))
-        base = np.zeros(len(places), np.uint64)
-        if self.followers.n:
-            base[start > 0] = self.followers[start[start > 0] - 1]
-        wanted = base + words.astype(np.uint32).astype(np.uint64) + np.uint64(1)
-        pair = np.zeros(len(places))
-        some = np.flatnonzero(start < stop)
-        found = self.followers.successor(wanted[some]) if len(some) else some
-        inside = found < stop[some]
-        some, found = some[inside], found[inside]
-        hit = self.followers[found] == wanted[some] if len(some) else np.zeros(0, bool)
-        pair[some[hit]] = _decoded(self.arrays["pair_codes"][found[hit]])
-        return pair, _decoded(self.arrays["rest_codes"][places])
+        wanted = words.astype(np.uint32).astype(np.uint64) + np.uint64(1)
+        wanted[start > 0] += self.followers[start[start > 0] - 1]
+        total = (self.counts[stop] - self.counts[start]).astype(np.float64)
+        found = self.followers.successor(wanted)
+        hit = np.flatnonzero(found < stop)
+        hit = hit[self.followers[found[hit]] == wanted[hit]]
+        own = np.zeros(len(places))
+        own[hit] = ((self.counts[found[hit] + 1] - self.counts[found[hit]]).astype(np.float64) - DISCOUNT) / total[hit]
+        return own, DISCOUNT * (stop - start) / total
+
+
+def _level(parts: list[dict[str, np.ndarray]], name: str) -> tuple[dict[str, np.ndarray], int, int]:
+    """Merge counts into the arrays of a :class:`Level`; also its contexts and their occurrences."""
+    parts = [p for p in parts if f"{name}.base" in p]
+    if not parts:
+        return {}, 0, 0
+    names = [(EliasFano(p, f"{name}.contexts")[np.arange(len(p[f"{name}.sizes"]))] << SHIFTS[name]) + p[f"{name}.base"]
+             for p in parts]
+    context, word, n = _summed(np.concatenate([np.repeat(c, p[f"{name}.sizes"]) for c, p in zip(names, parts)]),
+                               np.concatenate([p[f"{name}.word"] for p in parts]),
+                               np.concatenate([p[f"{name}.n"].astype(np.int64) for p in parts]))
+    first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
+    pointers = np.append(first, len(n))
+    # Siblings rise by themselves; the last one of the context before is added to let all of them rise.
+    ids = word.astype(np.uint64) + np.uint64(1)
+    before = np.concatenate(([0], np.cumsum(ids[pointers[1:] - 1])[:-1])).astype(np.uint64)
+    return {**_contexts(context[first], name), **encode(pointers, f"{name}.pointers"),
+            **encode(ids + np.repeat(before, np.diff(pointers)), f"{name}.followers"),
+            **encode(np.concatenate(([0], np.cumsum(n))), f"{name}.counts")}, len(first), int(n.sum())
+
+
+def _build_segment(folder: str):
+    """Turn the counts of one segment into its trie, a file of its own in the shared ``folder``."""
+    def build(rows: pa.Table) -> pa.Table:
+        parts = [unpack(np.frombuffer(r, np.uint8)) for r in rows["counts"].to_pylist()]
+        words, types, tokens = _level(parts, "words")
+        trie = pack(words | _level(parts, "pairs")[0])
+        # A repeated task writes another file, so none is ever read half written.
+        name = uuid.uuid4().hex
+        store, place = FileSystem.from_uri(folder)
+        store.create_dir(place, recursive=True)
+        with store.open_output_stream(f"{place}/{name}") as file:
+            file.write(trie)
+        return pa.table({"segment": [rows["segment"][0].as_py()], "types": [types], "tokens": [tokens], "file": [name]})
+
+    return build
 
 
 @functools.lru_cache(maxsize=1)
-def _mapped(files: tuple[str, ...]) -> dict[int, Segment]:
-    """Map the segments of a model into memory, once in each Python worker."""
-    places, end = [], 0
-    with tempfile.TemporaryFile() as copy:
-        for name in files:
-            for batch in pq.ParquetFile(SparkFiles.get(name)).iter_batches(batch_size=1, columns=["segment", "trie"]):
-                for segment, trie in zip(batch["segment"].to_pylist(), batch["trie"].to_pylist()):
-                    places.append((segment, end, end + len(trie)))
-                    end += copy.write(trie)
-        copy.flush()
-        levels = np.memmap(copy, np.uint8, "r") if end else np.zeros(0, np.uint8)
-    return {segment: Segment(np.asarray(levels[a:b])) for segment, a, b in places}
-
-
-class BigramModel:
-    """Interpolated bigrams with absolute discounting over add-one single words."""
-
-    def __init__(self, files: tuple[str, ...], segments: int, tokens: int, types: int):
-        self.files, self.segments, self.tokens, self.types = files, segments, tokens, types
+def _mapped(folder: str, files: tuple[tuple[int, str], ...]) -> dict[int, dict[str, Level]]:
+    """Map the segments of a model into memory, once in each Python worker.
+
+    Files of a mounted folder are mapped where they are, others from a copy.
+    """
+    tries = {}
+    store, place = FileSystem.from_uri(folder)
+    for segment, name in files:
+        if isinstance(store, LocalFileSystem):
+            file = open(f"{place}/{name}", "rb")
+        else:
+            file = tempfile.TemporaryFile()
+            with store.open_input_stream(f"{place}/{name}") as source:
+                while part := source.read(1 << 24):
+                    file.write(part)
+            file.flush()
+        with file:
+            # Without a file descriptor for each map, a model can have any number of segments.
+            arrays = unpack(np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), np.uint8))
+        tries[segment] = {level: Level(arrays, level) for level in SHIFTS if f"{level}.base" in arrays}
+    return tries
+
+
+class TrigramModel:
+    """Interpolated trigrams and bigrams with absolute discounting over add-one single words."""
+
+    def __init__(self, folder: str, files: tuple[tuple[int, str], ...], segments: int, tokens: int, types: int):
+        self.folder, self.files, self.segments, self.tokens, self.types = folder, files, segments, tokens, types
+
+    def _follow(self, level: str, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`Level.follow` over all segments, for rising ``contexts``; unknown ones leave all to shorter ones."""
+        own, rest = np.zeros(len(contexts)), np.ones(len(contexts))
+        cuts = np.searchsorted(_segment_of(contexts, self.segments), np.arange(self.segments + 1))
+        for segment, trie in _mapped(self.folder, self.files).items():
+            a, b = cuts[segment], cuts[segment + 1]
+            if a < b and level in trie:
+                place = trie[level].find(contexts[a:b])
+                known = np.flatnonzero(place >= 0)
+                own[a + known], rest[a + known] = trie[level].follow(place[known], words[a + known])
+        return own, rest
+
+    def _counts(self, names: np.ndarray) -> np.ndarray:
+        """How often each of some rising words occurs."""
+        count = np.zeros(len(names), np.int64)
+        cuts = np.searchsorted(_segment_of(names, self.segments), np.arange(self.segments + 1))
+        for segment, trie in _mapped(self.folder, self.files).items():
+            a, b = cuts[segment], cuts[segment + 1]
+            if a < b and "words" in trie:
+                place = trie["words"].find(names[a:b])
+                known = np.flatnonzero(place >= 0)
+                count[a + known] = trie["words"].totals(place[known])
+        return count
 
     def score(self, texts: list[str | None]) -> list[list]:
         """Per text: words and end, those known, log10 probability of its single words and of the whole."""
-        tries = _mapped(self.files)
         words = word_hashes(texts)
         names, at = np.unique(words, return_inverse=True)
         ends = np.flatnonzero(words == END_HASH)
         before = np.concatenate(([np.searchsorted(names, END_HASH)], at[:-1]))
-        place, count = np.full(len(names), -1), np.zeros(len(names), np.int64)
-        cuts = np.searchsorted(_segment_of(names, self.segments), np.arange(self.segments + 1))
+        count = self._counts(names)
+        single = (count + 1) / (self.tokens + self.types + 1)
         pairs, which = np.unique(before << 32 | at, return_inverse=True)
         first, second = pairs >> 32, pairs & 0xFFFFFFFF
-        own, rest = np.zeros(len(pairs)), np.ones(len(pairs))
-        for segment, trie in tries.items():
-            a, b = cuts[segment], cuts[segment + 1]
-            if a == b:
-                continue
-            place[a:b], count[a:b] = trie.find(names[a:b])
-            c, d = np.searchsorted(first, (a, b))
-            known = c + np.flatnonzero(place[first[c:d]] >= 0)
-            own[known], rest[known] = trie.follow(place[first[known]], names[second[known]])
-        single = (count + 1) / (self.tokens + self.types + 1)
-        whole = np.log10(own + rest * single[second])[which]
+        own, rest = self._follow("words", names[first], names[second])
+        whole = (own + rest * single[second])[which]
+        # The first word of a text has only the end before it, all others have a pair of words.
+        third = np.flatnonzero(names[before] != END_HASH)
+        contexts = pair_hashes(names[before[third - 1]], names[before[third]])
+        order = np.argsort(contexts)
+        third = third[order]
+        own, rest = self._follow("pairs", contexts[order], words[third])
+        whole[third] = own + rest * whole[third]
         starts = np.concatenate(([0], ends[:-1] + 1))
         return [(ends - starts + 1).tolist(), np.add.reduceat((count > 0)[at].astype(np.int64), starts).tolist(),
-                np.add.reduceat(np.log10(single)[at], starts).tolist(), np.add.reduceat(whole, starts).tolist()]
+                np.add.reduceat(np.log10(single)[at], starts).tolist(), np.add.reduceat(np.log10(whole), starts).tolist()]
 
 
-def train_bigrams(docs: DataFrame) -> BigramModel:
-    """Count all word pairs of ``docs`` and build the model's segments.
+def train_trigrams(docs: DataFrame) -> TrigramModel:
+    """Count what follows all words and word pairs of ``docs`` and build the model's segments.
 
     There are as many segments as shuffle partitions, so a task builds one. They
-    are written to the shared folder, from which every executor gets its copy.
+    are written to the shared checkpoint folder, which PyArrow must be able to
+    open on the executors, and are read from there.
     """
     spark = docs.sparkSession
     segments = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = docs.select("text").mapInArrow(_count_pairs(segments), "segment bigint, pairs binary")
-    path = f"{checkpoint_folder(spark)}/bigrams-{uuid.uuid4().hex}"
-    (pairs.groupBy("segment").applyInArrow(build_segment, "segment bigint, types bigint, tokens bigint, trie binary")
-     .write.parquet(path))
-    model = spark.read.parquet(path)
-    tokens, types = model.agg(F.sum("tokens"), F.sum("types")).first()
-    files = sorted(model.inputFiles())
-    for file in files:
-        spark.sparkContext.addFile(file)
-    return BigramModel(tuple(os.path.basename(f) for f in files), segments, tokens or 0, types or 0)
-
-
-def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+    counts = docs.select("text").mapInArrow(_count_followers(segments), "segment bigint, counts binary")
+    folder = f"{checkpoint_folder(spark)}/trigrams-{uuid.uuid4().hex}"
+    built = counts.groupBy("segment").applyInArrow(
+        _build_segment(folder), "segment bigint, types bigint, tokens bigint, file string").collect()
+    return TrigramModel(folder, tuple(sorted((r["segment"], r["file"]) for r in built)), segments,
+                        sum(r["tokens"] for r in built), sum(r["types"] for r in built))
+
+
+def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to ``docs``.
 
     Columns of these names are replaced. A null or empty text is its end alone.
@@ -237,7 +286,7 @@ def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a model of six sevenths of them."""
     docs, held_out = read_table(spark, root, "documents"), in_fold("doc_id", 7, 2)
-    model = train_bigrams(docs.where(~held_out))
+    model = train_trigrams(docs.where(~held_out))
     return score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
