@@ -30,12 +30,18 @@ ASIDE = frozenset("nav footer aside form head button dialog menu".split())
 # Elements that end an open paragraph, and those that end an open one of their own kind.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 SIBLINGS = frozenset("li dt dd tr td th option".split())
-# Class, id or role words of page parts that are not the article.
-ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|"
-    r"site-header|page-header|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|"
-    r"comments?|disqus|respond|replies|related|recommend\w*|share|sharing|social|widget|pagination|pager)(?=$|[\s_-])",
-    re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ARTICLE = frozenset("article main".split())
+# Class, id or role words of page parts that are not the article. A hyphenated word counts if all its parts
+# are such words or say only where or how the part stands: site-footer does, has-sidebar and side-effects don't.
+_PART = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu[a-z]*|breadcrumbs?|sidebar|side|footer|"
+         r"site-header|page-header|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|"
+         r"comments?|disqus|respond|replies|related|recommend[a-z]*|share|sharing|social|widget|pagination|pager)")
+_PLACE = (r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|bar|box|area|wrap|wrapper|container|inner|"
+          r"section|block|list|links?|items?|buttons?|icons?|form|posts?|articles?|stories|media|slot|"
+          r"unit|policy|law|message|overlay|thread|col|column|row|panel|\d+)")
+ASIDE_NAME = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_PART}(?:[_-]+(?:{_PART}|{_PLACE}))*(?!\S)", re.IGNORECASE)
+ID = re.compile(r"\bid\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
 @dataclass
@@ -61,10 +67,15 @@ def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, without menus, notices, adverts and the like.
 
     Character references are decoded, white space inside a block is one space.
-    A page header is left out; a header inside an article is part of it.
+    A page header is left out; a header inside an article is part of it. What
+    looks like a menu or the like stays if it holds the article, or, on a page
+    without one, if it is a form or only named so and holds most unlinked text.
     """
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    # Tag, step, whether text directly inside is left out, and the number of an element that may be left out.
+    stack: list[tuple[str, str, bool, int | None]] = []
+    by_name: list[bool] = []
+    holders: set[int] = set()
     pieces: list[str] = []
     linked = end = 0
     page = page or ""
@@ -73,7 +84,8 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            found.append(Block(text, tuple(s for t, s, _ in stack if t not in INLINE and t not in TEXT_BLOCKS), linked))
+            path = tuple(s for t, s, _, _ in stack if t not in INLINE and t not in TEXT_BLOCKS)
+            found.append((Block(text, path, linked), tuple(n for _, _, _, n in stack if n is not None)))
         pieces.clear()
         linked = 0
 
@@ -81,11 +93,11 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal linked
         if text and not (stack and stack[-1][2]):
             pieces.append(text)
-            if any(t == "a" for t, _, _ in stack):
+            if any(t == "a" for t, *_ in stack):
                 linked += len(text)
 
     def pop_to(place: int) -> None:
-        if any(t not in INLINE for t, _, _ in stack[place:]):
+        if any(t not in INLINE for t, *_ in stack[place:]):
             close_block()
         del stack[place:]
 
@@ -116,15 +128,37 @@ def blocks(page: str | None) -> list[Block]:
                 del stack[place:]
         if tag in VOID:
             continue
-        names = _attributes(m[4] or m[7])
-        aside = bool(stack and stack[-1][2]) or tag in ASIDE or bool(
-            names and tag not in ("html", "body", "article", "main") and ASIDE_NAME.search(names))
-        if tag == "header" and not any(t in ("article", "main") for t, _, _ in stack):
-            aside = True
-        stack.append((tag, _step(tag, names), aside))
+        attributes = m[4] or m[7]
+        names = _attributes(attributes)
+        inside = any(t in ARTICLE for t, *_ in stack)
+        # The id of a section says what an article's part is about.
+        tried = _attributes(ID.sub("", attributes)) if names and inside and tag == "section" else names
+        named = bool(tried and tag not in ("html", "body") and tag not in ARTICLE and tag not in HEADINGS
+                     and ASIDE_NAME.search(tried))
+        if tag in INLINE:
+            stack.append((tag, _step(tag, names), named or bool(stack and stack[-1][2]), None))
+            continue
+        if tag in ARTICLE and not inside:
+            holders.update(n for *_, n in stack if n is not None)
+        number = None
+        if named or tag in ASIDE or tag == "header" and not inside:
+            number = len(by_name)
+            by_name.append(tag == "form" or tag not in ASIDE and tag != "header")
+        stack.append((tag, _step(tag, names), False, number))
     add(page[end:])
     close_block()
-    return found
+    if not any(s.partition(".")[0] in ARTICLE for block, around in found if holders.issuperset(around) for s in block.path):
+        worth: dict[int, int] = defaultdict(int)
+        for block, around in found:
+            for n in around:
+                worth[n] += _unlinked(block)
+        most = sum(_unlinked(block) for block, _ in found) / 2
+        holders.update(n for n, w in worth.items() if by_name[n] and w > most)
+    return [block for block, around in found if holders.issuperset(around)]
+
+
+def _unlinked(block: Block) -> int:
+    return max(0, len(block.text) - 2 * block.linked)
 
 
 def best_container(found: list[Block]) -> tuple[str, ...] | None:

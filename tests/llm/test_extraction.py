@@ -24,6 +24,17 @@ def test_main_text_without_the_rest():
     assert main_text("plain") == "plain"
 
 
+def test_names_do_not_cost_the_article():
+    article = "<article><h1>Pills</h1><p>They help.</p>{}</article>"
+    for around in ('<div class="content has-sidebar">{}</div>', '<div class="sidebar">{}</div>', "<form>{}</form>"):
+        assert main_text(around.format(article.format(""))) == "Pills\nThey help."
+    for part in ('<section id="side-effects"><p>Sleep.</p></section>', '<section id="related"><p>Sleep.</p></section>',
+                 '<h2 id="social-impact">Sleep.</h2>', '<h2 id="comments">Sleep.</h2>'):
+        assert main_text(article.format(part + "<p>And more.")).split("\n")[-2:] == ["Sleep.", "And more."]
+    assert main_text("<form><p>All of the page is in a form.</p></form><nav>Home</nav>") == "All of the page is in a form."
+    assert main_text(article.format('<div class="share-buttons">Send</div><aside>See also</aside>')) == "Pills\nThey help."
+
+
 def test_pages_follow_their_host(spark):
     lead = "<body><div class='text'><p>{}</p></div><div class='extra'><p>{}</p></div></body>"
     long, short = "A long text that makes the container win.", "Short."
