@@ -32,6 +32,8 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 SIBLINGS = frozenset("li dt dd tr td th option".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset("article main".split())
+# Elements that can hold an article as a whole; lists, tables and quotations are parts of one.
+CONTAINERS = frozenset("div section article main body".split())
 # Class, id or role words of page parts that are not the article. A hyphenated word counts if all its parts
 # are such words or say only where or how the part stands: site-footer does, has-sidebar and side-effects don't.
 _PART = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu[a-z]*|breadcrumbs?|sidebar|side|footer|"
@@ -147,7 +149,7 @@ def blocks(page: str | None) -> list[Block]:
         stack.append((tag, _step(tag, names), False, number))
     add(page[end:])
     close_block()
-    if not any(s.partition(".")[0] in ARTICLE for block, around in found if holders.issuperset(around) for s in block.path):
+    if not any(_tag(s) in ARTICLE for block, around in found if holders.issuperset(around) for s in block.path):
         worth: dict[int, int] = defaultdict(int)
         for block, around in found:
             for n in around:
@@ -161,19 +163,31 @@ def _unlinked(block: Block) -> int:
     return max(0, len(block.text) - 2 * block.linked)
 
 
+def _tag(step: str) -> str:
+    return step.partition(".")[0]
+
+
 def best_container(found: list[Block]) -> tuple[str, ...] | None:
-    """The path of the container with the most text of its own.
+    """The path of the container that holds the whole article.
 
-    A block's unlinked characters count in full for the element around it and
-    half as much for each one further out.
+    A block's unlinked characters count in full for the container around it and
+    half as much for each one further out. From the best one the way leads out
+    to the last container that is an article, or has unlinked text of its own
+    beside the containers in it.
     """
     scores: dict[tuple[str, ...], float] = defaultdict(float)
+    own: set[tuple[str, ...]] = set()
     for block in found:
-        worth = float(max(0, len(block.text) - 2 * block.linked))
-        for depth in range(len(block.path), 0, -1):
+        worth = float(_unlinked(block))
+        around = [d for d in range(len(block.path), 0, -1) if _tag(block.path[d - 1]) in CONTAINERS]
+        if worth and around:
+            own.add(block.path[:around[0]])
+        for depth in around:
             scores[block.path[:depth]] += worth
             worth /= 2
-    return max(scores, key=lambda p: (scores[p], len(p), p), default=None)
+    best = max(scores, key=lambda p: (scores[p], len(p), p), default=None)
+    return best and next((best[:d] for d in range(1, len(best))
+                          if best[:d] in own or _tag(best[d - 1]) in ARTICLE), best)
 
 
 def text_in(found: list[Block], path: tuple[str, ...] | None) -> str:

@@ -35,6 +35,16 @@ def test_names_do_not_cost_the_article():
     assert main_text(article.format('<div class="share-buttons">Send</div><aside>See also</aside>')) == "Pills\nThey help."
 
 
+def test_nested_parts_do_not_win_over_the_article():
+    lead, rest = "Lead. " * 20, "Much longer rest. " * 40
+    for part in ("<ul><li>{}</ul>", "<blockquote><p>{}</p></blockquote>", "<table><tr><td>{}</table>",
+                 "<section class=a><p>{}</p></section><section class=b><p>End.</p></section>", "<div class=more>{}</div>"):
+        for around in ("article", "div"):
+            page = f"<body><{around}><h1>Title</h1><p>{lead}</p>{part.format(rest)}</{around}><div class=x>Other</div></body>"
+            lines = main_text(page).split("\n")
+            assert lines[:3] == ["Title", lead.strip(), rest.strip()] and "Other" not in lines
+
+
 def test_pages_follow_their_host(spark):
     lead = "<body><div class='text'><p>{}</p></div><div class='extra'><p>{}</p></div></body>"
     long, short = "A long text that makes the container win.", "Short."
