@@ -58,3 +58,9 @@ def test_pairs_and_triples_seen_once_count(spark):
     asked = spark.createDataFrame([(1, "red green blue"), (2, "red green grey"), (3, "red grey green")], "id int, text string")
     score = {r["id"]: r["score"] for r in score_texts(asked, train_trigrams(train)).collect()}
     assert score[1] > score[2] > score[3]
+
+
+def test_model_is_not_copied_through_the_driver(spark, docs):
+    before = set(spark.sparkContext.listFiles)
+    assert train_trigrams(docs).files
+    assert set(spark.sparkContext.listFiles) == before
