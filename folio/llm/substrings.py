@@ -13,11 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.frames import add_columns
+from folio.llm.frames import add_columns, checkpointed
 from folio.sources.tables import read_table
 
 WINDOW = 35
@@ -38,6 +37,15 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def _sliding_least(values: np.ndarray, span: int) -> np.ndarray:
+    """The least of each ``span`` values in a row."""
+    least, width = values, 1
+    while 2 * width <= span:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    return np.minimum(least[:len(values) - span + 1], least[span - width:])
+
+
 def find_anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pieces of a text: their first windows, numbers of windows, and anchors.
 
@@ -53,7 +61,7 @@ def find_anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarra
     for i in range(size):
         mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + hashes[i:len(hashes) - size + 1 + i]
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    least = sliding_window_view(mixed, span).min(axis=1)
+    least = _sliding_least(mixed, span)
     changes = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     runs = np.diff(np.append(changes, len(least)))
     parts = -(-runs // span)
@@ -127,35 +135,43 @@ def repeated_windows(index: ReferenceIndex, starts: np.ndarray, lengths: np.ndar
 
 
 def _cut_pieces(window: int):
-    """Send the pieces with wanted anchors on, each distinct one of a task with its words only once."""
+    """Send the pieces with wanted anchors to their blocks.
+
+    A piece that stands in the task again is not sent again, as both are repeated;
+    their spans are sent instead, to any block.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, tuple | None] = {}
+        seen: dict[int, tuple[bytes, int, int] | None] = {}
         last, copies = None, 0
         for batch in batches:
             rows: list[tuple] = []
-            for key, text, wanted, crowded in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "anchors", "crowded"))):
+            for key, text, wanted, crowded in zip(batch.column("key").to_pylist(), batch.column("row").field("text").to_pylist(),
+                                                  batch.column("anchors").to_pylist(), batch.column("crowded").to_pylist()):
                 last, copies = key, copies + 1 if key == last else 1
                 if copies > 2:
                     # Two copies already show that all of this text is repeated.
                     continue
-                words = text_words(text)
-                wanted, crowded = set(wanted), set(crowded)
+                words, wanted, crowded = text_words(text), set(wanted), set(crowded)
+                known: list[tuple[bytes, int, int]] = []
                 for first, n, anchor in zip(*(x.tolist() for x in find_anchors(words, window))):
                     if anchor not in wanted:
                         continue
-                    pieces = [(first, n)] if anchor not in crowded else [(first + i, 1) for i in range(n)]
-                    for start, windows in pieces:
+                    alone = anchor in crowded
+                    for start, windows in [(first + i, 1) for i in range(n)] if alone else [(first, n)]:
                         part = b" ".join(words[start:start + windows + window - 1])
                         digest = xxhash.xxh3_128_intdigest(part)
-                        block = anchor if anchor not in crowded else (digest & (1 << 64) - 1) - (1 << 63)
                         if digest not in seen:
                             seen[digest] = (key, start, windows)
-                            rows.append((block, key, start, windows, part))
+                            rows.append(((digest >> 64) - (1 << 63) if alone else anchor, key, start, windows, part))
+                            continue
+                        if seen[digest]:
+                            known.append(seen[digest])
+                            seen[digest] = None
+                        if known and known[-1][0] == key and sum(known[-1][1:]) == start:
+                            known[-1] = (key, known[-1][1], known[-1][2] + windows)
                         else:
-                            rows.append((block, key, start, windows, None))
-                            if seen[digest]:
-                                rows.append((block, *seen[digest], None))
-                                seen[digest] = None
+                            known.append((key, start, windows))
+                rows += [(xxhash.xxh64_intdigest(span[0], span[1]) - (1 << 63), *span, None) for span in known]
             yield pa.RecordBatch.from_pylist([dict(zip(PIECES.names, r)) for r in rows], PIECES)
 
     return run
@@ -221,7 +237,7 @@ def _anchor_rows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, anchors, counts = [], [], []
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("row").field("text").to_pylist()):
                 names, n = np.unique(find_anchors(text_words(text), window)[2], return_counts=True)
                 keys += [key] * len(names)
                 anchors.append(names)
@@ -234,11 +250,11 @@ def _anchor_rows(window: int):
 
 
 def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per ``key`` the ``spans`` (start, stop in words) of its ``text`` that stand anywhere else in ``keyed``.
+    """Per ``key`` the ``spans`` (start, stop in words) of ``row.text`` that stand anywhere else in ``keyed``.
 
     Only pieces whose anchor occurs again are cut out and sent to their block.
     """
-    anchors = keyed.select("key", "text").where("key is not null").mapInArrow(_anchor_rows(window), "key binary, anchor bigint, n bigint")
+    anchors = checkpointed(keyed.mapInArrow(_anchor_rows(window), "key binary, anchor bigint, n bigint"))
     again = anchors.groupBy("anchor").agg(F.sum("n").alias("pieces")).where("pieces > 1")
     wanted = anchors.join(again, "anchor").groupBy("key").agg(
         F.collect_set("anchor").alias("anchors"),
@@ -257,7 +273,8 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     in several. A null or empty text has no words.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
-    keyed = docs.select(F.struct(*names).alias("row"), "text", F.unhex(F.md5("text")).alias("key"))
+    # Whole rows and a key that is never null let both joins share one shuffle of the texts.
+    keyed = docs.select(F.struct(*names).alias("row"), F.coalesce(F.unhex(F.md5("text")), F.lit(b"")).alias("key"))
 
     def cut(texts: list[str | None], spans: list[list | None]) -> list[list]:
         rows = []
@@ -271,9 +288,8 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             rows.append((len(words), len(words) - len(stay), b" ".join([words[i] for i in stay]).decode("utf-8", "surrogatepass")))
         return [list(column) for column in zip(*rows)]
 
-    joined = keyed.join(repeated_spans(keyed, window), "key", "left").select("row", "text", "spans")
-    return add_columns(joined, ["text", "spans"], "n_words bigint, n_removed bigint, kept string", cut).select(
-        "row.*", "n_words", "n_removed", "kept")
+    joined = keyed.join(repeated_spans(keyed, window), "key", "left").select("row.*", "spans")
+    return add_columns(joined, ["text", "spans"], "n_words bigint, n_removed bigint, kept string", cut).drop("spans")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
