@@ -1,9 +1,9 @@
 """Silver to Gold: the price fact, the three dimensions and the position fact.
 
 The position fact is the only large Gold table: holdings times trading dates.
-It is built by joining holdings to prices on ticker (a shuffle of holdings and
-prices, with adaptive skew splitting for widely held tickers), then keeping a
-snapshot's date only when every holding is priced that date.
+It is built by joining holdings to prices on ticker, with widely held tickers
+split over several tasks, then keeping a snapshot's date only when every holding
+is priced that date.
 """
 
 from __future__ import annotations
@@ -17,6 +17,11 @@ from folio.functions import bounded_broadcast, dense_ids, is_finite
 # history (about 252 a year); anything beyond this is not a calendar.
 MAX_CALENDAR_ROWS = 200_000
 
+# Snapshots holding one ticker that are valued in one task, and the most tickers held more widely than that
+# whose number of parts is broadcast.
+HOLDERS_PER_PART = 5_000
+MAX_SPLIT_TICKERS = 100_000
+
 FACT_PRICE_COLUMNS = ["trade_date", "ticker", "open", "high", "low", "close", "adj_close",
                       "volume", "adj_volume", "ingested_at_utc", "source_system"]
 
@@ -64,6 +69,19 @@ def snapshot_holdings(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
             .select("portfolio_id", "portfolio_name", "as_of_date", "ticker", "quantity"))
 
 
+def split_popular(snaps: DataFrame, prices: DataFrame, holders: int = HOLDERS_PER_PART) -> tuple[DataFrame, DataFrame]:
+    """Deal the snapshots that hold a popular ticker out to parts, each with a copy of its prices.
+
+    Both results have a column ``_part`` to join on beside ``ticker``. A ticker
+    held by up to ``holders`` snapshots has one part.
+    """
+    parts = F.ceil(F.count("*") / holders).cast("int").alias("_parts")
+    popular = bounded_broadcast(snaps.groupBy("ticker").agg(parts).where("_parts > 1"), MAX_SPLIT_TICKERS)
+    n = F.coalesce("_parts", F.lit(1))
+    return (snaps.join(popular, "ticker", "left").withColumn("_part", F.pmod(F.hash("portfolio_id"), n)).drop("_parts"),
+            prices.join(popular, "ticker", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n - 1))).drop("_parts"))
+
+
 def position_fact(holdings: DataFrame, prices: DataFrame, portfolios: DataFrame,
                   securities: DataFrame, calendar: DataFrame, since: str = "as_of") -> DataFrame:
     """Value each snapshot's holdings on each trading date where all are priced.
@@ -71,8 +89,9 @@ def position_fact(holdings: DataFrame, prices: DataFrame, portfolios: DataFrame,
     ``prices`` has (ticker, trade_date, adj_close): usable prices, or carried
     ones from :func:`align_prices`. ``since='as_of'`` values from each
     snapshot's as_of_date on; ``since='all'`` over the whole calendar.
-    The output is hash partitioned by portfolio_id, which is what the
-    performance windows need.
+    The output is hash partitioned by snapshot and date, so that neither a large
+    portfolio nor a popular ticker makes a large task, and summing a day's
+    positions needs no further shuffle.
     """
     snaps = snapshot_holdings(holdings, portfolios)
     snaps = snaps.withColumn("_n", F.count("*").over(Window.partitionBy("portfolio_id")))
@@ -80,7 +99,8 @@ def position_fact(holdings: DataFrame, prices: DataFrame, portfolios: DataFrame,
               .join(securities.select("security_id", "ticker"), "ticker")
               .join(bounded_broadcast(calendar.select("date_id", "trade_date"),
                                       MAX_CALENDAR_ROWS), "trade_date"))
-    cond = [snaps.ticker == priced.ticker]
+    snaps, priced = split_popular(snaps, priced)
+    cond = [snaps.ticker == priced.ticker, snaps._part == priced._part]
     if since == "as_of":
         cond.append(priced.trade_date >= snaps.as_of_date)
     elif since != "all":
@@ -89,8 +109,7 @@ def position_fact(holdings: DataFrame, prices: DataFrame, portfolios: DataFrame,
         "portfolio_id", "security_id", "date_id", "trade_date", "as_of_date", "quantity",
         "adj_close", (F.col("quantity") * F.col("adj_close")).alias("position_value"), "_n")
     day = Window.partitionBy("portfolio_id", "trade_date")
-    return (cand.repartition("portfolio_id")
-            .withColumn("_priced", F.count("*").over(day))
+    return (cand.withColumn("_priced", F.count("*").over(day))
             .where(F.col("_priced") == F.col("_n"))
             .drop("_priced", "_n"))
 

@@ -123,6 +123,91 @@ def performance_fact(positions: DataFrame, prices: DataFrame,
                                    benchmark_prices(prices, benchmark))
 
 
+def affected_portfolios(changed: DataFrame, snapshots: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """From which date on (``_from``) each portfolio's KPIs can differ after prices changed.
+
+    ``changed`` has the (ticker, trade_date) of the prices, ``snapshots`` what each
+    portfolio holds (:func:`folio.operators.gold.snapshot_holdings`). A price
+    counts for the portfolios that hold it; the benchmark's counts for all, as
+    every beta follows from it.
+    """
+    held = changed.join(snapshots, "ticker").select("portfolio_id", "as_of_date", "trade_date")
+    first = changed.where(F.col("ticker") == benchmark).agg(F.min("trade_date")).first()[0]
+    if first is not None:
+        everyone = snapshots.select("portfolio_id", "as_of_date").distinct()
+        held = held.unionByName(everyone.withColumn("trade_date", F.greatest(F.lit(first), "as_of_date")))
+    return held.where("trade_date >= as_of_date").groupBy("portfolio_id").agg(F.min("trade_date").alias("_from"))
+
+
+# -- The next day from saved state -----------------------------------------------
+
+KEPT_RETURNS = max(*VOL_WINDOWS, BETA_WINDOW) - 1
+
+
+def window_state(performance: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """What the KPIs of a portfolio's next day depend on: its first, highest and last
+    value, worst drawdown, and latest returns beside the benchmark's."""
+    rows = with_returns(performance.select("portfolio_id", "trade_date", "portfolio_value", "drawdown"), benchmark)
+    days = F.array_sort(F.collect_list(F.struct("trade_date", "portfolio_value", "benchmark_close",
+                                                F.struct("daily_return", "benchmark_return").alias("returns"))))
+    last = F.element_at("_days", -1)
+    return (rows.groupBy("portfolio_id").agg(days.alias("_days"), F.max("portfolio_value").alias("peak"),
+                                             F.min("drawdown").alias("worst"))
+            .select("portfolio_id", F.col("_days")[0]["portfolio_value"].alias("first_value"), "peak", "worst",
+                    last["portfolio_value"].alias("last_value"), last["benchmark_close"].alias("last_benchmark"),
+                    F.slice("_days.returns", F.greatest(F.size("_days") - KEPT_RETURNS + 1, F.lit(1)), KEPT_RETURNS)
+                    .alias("returns")))
+
+
+def _sum(values):
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+
+
+def _covariance(a, b):
+    """Sum of the products of two arrays' differences from their means."""
+    mean_a, mean_b = _sum(a) / F.size(a), _sum(b) / F.size(b)
+    return _sum(F.zip_with(a, b, lambda x, y: (x - mean_a) * (y - mean_b)))
+
+
+def next_day(state: DataFrame, values: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The performance rows of one new day, and the state after it.
+
+    ``values`` are that day's portfolio values (:func:`portfolio_value_daily`).
+    Portfolios without one keep their state; those without a state begin.
+    """
+    value, close = F.col("portfolio_value"), F.col("benchmark_close")
+    new = (state.join(values.join(benchmark, "trade_date", "left"), "portfolio_id", "full")
+           .withColumn("_r", value / F.col("last_value") - 1).withColumn("_m", close / F.col("last_benchmark") - 1)
+           .withColumn("_first", F.coalesce("first_value", value)).withColumn("_peak", F.greatest("peak", value))
+           .withColumn("_drawdown", value / F.col("_peak") - 1)
+           .withColumn("_all", F.concat(F.coalesce("returns", F.array().cast(state.schema["returns"].dataType)),
+                                        F.array(F.struct(F.col("_r").alias("daily_return"), F.col("_m").alias("benchmark_return"))))))
+
+    def latest(n):
+        """The last n returns, or null if there are fewer."""
+        rows = F.slice("_all", F.greatest(F.size("_all") - n + 1, F.lit(1)), n)
+        return F.when((F.size(rows) == n) & F.forall(rows, lambda p: p["daily_return"].isNotNull()), rows)
+
+    def volatility(n):
+        r = F.transform(latest(n), lambda p: p["daily_return"])
+        return F.sqrt(_covariance(r, r) / (n - 1)) * math.sqrt(TRADING_DAYS)
+
+    pairs = F.filter(latest(BETA_WINDOW), lambda p: p["benchmark_return"].isNotNull())
+    r, m = F.transform(pairs, lambda p: p["daily_return"]), F.transform(pairs, lambda p: p["benchmark_return"])
+    beta = F.when(F.size(pairs) >= math.ceil(2 * BETA_WINDOW / 3), F.try_divide(_covariance(r, m), _covariance(m, m)))
+    rows = new.where(value.isNotNull()).select(
+        "portfolio_id", "date_id", "trade_date", "portfolio_value", F.col("_r").alias("daily_return"),
+        (value / F.col("_first") - 1).alias("cumulative_return"),
+        *[volatility(n).alias(f"vol_{n}d_ann") for n in VOL_WINDOWS], F.col("_drawdown").alias("drawdown"),
+        F.least("worst", "_drawdown").alias("max_drawdown_to_date"), beta.alias(f"beta_{BETA_WINDOW}d"))
+    kept = F.slice("_all", F.greatest(F.size("_all") - KEPT_RETURNS + 1, F.lit(1)), KEPT_RETURNS)
+    after = new.select("portfolio_id", F.col("_first").alias("first_value"), F.col("_peak").alias("peak"),
+                       F.least("worst", "_drawdown").alias("worst"), F.coalesce(value, "last_value").alias("last_value"),
+                       F.when(value.isNull(), F.col("last_benchmark")).otherwise(close).alias("last_benchmark"),
+                       F.when(value.isNull(), F.col("returns")).otherwise(kept).alias("returns"))
+    return rows, after
+
+
 def benchmark_returns(values: DataFrame, prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Each portfolio's daily return beside the benchmark's over the same two dates."""
     return (with_returns(values, benchmark_prices(prices, benchmark))

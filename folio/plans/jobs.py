@@ -46,10 +46,18 @@ class Warehouse:
     def bronze_responses(self) -> str:
         return self.path("bronze", "daily_responses")
 
+    @property
+    def request_dates(self) -> str:
+        return self.path("bronze", "request_dates")
+
     @property
     def request_bars(self) -> str:
         return self.path("bronze", "request_bars")
 
+    @property
+    def window_state(self) -> str:
+        return self.path("state", "performance")
+
     @property
     def bronze_audit(self) -> str:
         return self.path("bronze", "request_meta")
@@ -125,15 +133,42 @@ def read_payload_store(spark: SparkSession, wh: Warehouse) -> DataFrame:
             .select("date", "ticker", "payload", "landed_at"))
 
 
-_REQUEST_BAR = ", ".join(["pos int", "trade_date string",
-                          *(f"{f} string" for f in ingest.BAR_TEXT_FIELDS), "landed_at timestamp"])
-REQUEST_BARS_SCHEMA = f"ticker string, bars array<struct<{_REQUEST_BAR}>>, date string"
+REQUEST_DATES_SCHEMA = "ticker string, trade_dates array<string>, date string"
+REQUEST_BARS_SCHEMA = ", ".join(["request_date string", "ticker string", "pos int", *(f"{f} string" for f in ingest.BAR_TEXT_FIELDS),
+                                 "landed_at timestamp", "trade_date string"])
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    stored = sinks.read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
+def read_request_dates(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The trade dates that the current body of each daily request carries, by requested day."""
+    return _read_or_empty(spark, wh.request_dates, REQUEST_DATES_SCHEMA)
 
 
 def read_request_bars(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The bars that the current body of each daily request carries, one array per request."""
-    stored = sinks.read_or_none(spark, wh.request_bars, REQUEST_BARS_SCHEMA)
-    return spark.createDataFrame([], REQUEST_BARS_SCHEMA) if stored is None else stored
+    """The bars in the current bodies of all daily requests, by trade date."""
+    return _read_or_empty(spark, wh.request_bars, REQUEST_BARS_SCHEMA)
+
+
+def save_window_state(spark: SparkSession, wh: Warehouse) -> None:
+    """Keep what the next day's KPIs need, derived from all performance rows."""
+    performance = read_gold(spark, wh, "fact_portfolio_performance_daily")
+    last = performance.agg(F.max("trade_date")).first()[0]
+    benchmark = kpi.benchmark_prices(read_gold(spark, wh, "fact_market_price_daily"))
+    state = kpi.window_state(performance, benchmark).withColumn("after_date", F.lit(last).cast("date"))
+    sinks.replace_table(state, wh.window_state, ["after_date"])
+
+
+def window_state_before(spark: SparkSession, wh: Warehouse, day) -> DataFrame | None:
+    """The latest state from before ``day``, unless there is none or a later day is in already."""
+    stored = sinks.read_or_none(spark, wh.window_state)
+    days = [] if stored is None else sorted(r[0] for r in stored.select("after_date").distinct().collect())
+    if not days or days[0] >= day or days[-1] > day:
+        return None
+    return stored.where(F.col("after_date") == max(d for d in days if d < day)).drop("after_date")
 
 
 def read_silver_backfill(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -229,6 +264,7 @@ def performance_from_gold(spark: SparkSession, wh: Warehouse,
 def load_performance(spark: SparkSession, wh: Warehouse) -> None:
     sinks.replace_table(performance_from_gold(spark, wh),
                         wh.gold("fact_portfolio_performance_daily"), ["trade_date"])
+    save_window_state(spark, wh)
 
 
 def record_layer_counts(spark: SparkSession, wh: Warehouse, bars: DataFrame,

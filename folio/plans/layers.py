@@ -6,7 +6,9 @@ rest. Stages that several later steps share (the price fact, Silver holdings
 and the three dimensions) are persisted (memory, spilling to disk) the first
 time they are needed: each is computed once, later plans read it, and the
 size checks before broadcasting a dimension read materialised rows. A lost
-executor's blocks are recomputed from the short lineage above them.
+executor's blocks are recomputed from the short lineage above them. Reports over
+the same tables share these stages. Those of the latest tables stay; earlier ones
+are released, and computed again if one of their reports is still read.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ from folio.sources.tables import read_table
 DEFAULT_RUN_TS = "2025-01-01T00:00:00Z"
 
 
+# Sets of landed tables whose persisted stages stay in a session at a time.
+KEPT_TABLES = 2
+_persisted: dict[tuple, list[DataFrame]] = {}
+
+
 class Layers:
     """Silver and Gold over the landed tables in ``root``."""
 
@@ -36,6 +43,19 @@ class Layers:
         self.benchmark = benchmark
         self._bars = bars
 
+    def _persist(self, df: DataFrame) -> DataFrame:
+        session = self.spark.sparkContext.applicationId
+        tables = (session, self.root, str(self.run_ts), self.source, self._bars)
+        # The latest tables stand last.
+        frames = _persisted[tables] = _persisted.pop(tables, [])
+        if not df.storageLevel.useMemory:
+            frames.append(df.persist())
+        for old in list(_persisted)[:-KEPT_TABLES]:
+            for frame in _persisted.pop(old):
+                if old[0] == session:
+                    frame.unpersist()
+        return df
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
@@ -62,24 +82,23 @@ class Layers:
 
     @cached_property
     def silver_holdings(self) -> DataFrame:
-        return silver.silver_holdings(self.raw_holdings, self.run_ts,
-                                      self.portfolio_ids).persist()
+        return self._persist(silver.silver_holdings(self.raw_holdings, self.run_ts, self.portfolio_ids))
 
     @cached_property
     def price_fact(self) -> DataFrame:
-        return gold.market_price_fact(self.silver_prices).persist()
+        return self._persist(gold.market_price_fact(self.silver_prices))
 
     @cached_property
     def dim_security(self) -> DataFrame:
-        return gold.dim_security(self.price_fact).persist()
+        return self._persist(gold.dim_security(self.price_fact))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.price_fact).persist()
+        return self._persist(gold.dim_date(self.price_fact))
 
     @cached_property
     def dim_portfolio(self) -> DataFrame:
-        return gold.dim_portfolio(self.silver_holdings).persist()
+        return self._persist(gold.dim_portfolio(self.silver_holdings))
 
     @cached_property
     def aligned_prices(self) -> DataFrame:

@@ -5,7 +5,8 @@ and the restatement touch only what changed: the Silver and fact partitions
 of affected dates, the positions of those dates, and the performance rows of
 affected portfolios from their earliest changed date on (every later return,
 rolling window and running peak depends on it, so each affected portfolio's
-series is recomputed from its whole position history).
+series is recomputed from its whole position history). A day after all others
+needs no history: its rows follow from a saved state of each portfolio.
 """
 
 from __future__ import annotations
@@ -177,11 +178,11 @@ def _apply_silver_changes(spark: SparkSession, wh: Warehouse, new_rows: DataFram
     return dates
 
 
-def _refresh_dimensions(spark: SparkSession, wh: Warehouse, keep_ids: bool) -> bool:
+def _refresh_dimensions(spark: SparkSession, wh: Warehouse, keep_ids: bool, dates: list) -> bool:
     """Bring the security and date dimensions up to date with the price fact.
 
-    ``keep_ids``: existing ids stay and new keys are appended. Otherwise they
-    are rebuilt by rank. Returns True when an existing key's id changed (or a
+    ``keep_ids``: existing ids stay and the new keys of ``dates`` are appended.
+    Otherwise they are rebuilt by rank. Returns True when an existing key's id changed (or a
     key disappeared), which invalidates facts keyed by id.
     """
     fact = jobs.read_gold(spark, wh, "fact_market_price_daily")
@@ -191,7 +192,7 @@ def _refresh_dimensions(spark: SparkSession, wh: Warehouse, keep_ids: bool) -> b
         id_col = "security_id" if name == "dim_security" else "date_id"
         old = jobs.read_gold(spark, wh, name).checkpoint()
         if keep_ids:
-            new = gold.append_ids(old, fact.select(key).distinct(), [key], id_col)
+            new = gold.append_ids(old, _in_dates(fact, dates).select(key), [key], id_col)
         else:
             new = builder(fact)
         new = new.select(id_col, key).checkpoint()
@@ -204,21 +205,21 @@ def _refresh_dimensions(spark: SparkSession, wh: Warehouse, keep_ids: bool) -> b
 
 def _refresh_positions_and_performance(spark: SparkSession, wh: Warehouse, dates: list,
                                        changed_tickers: DataFrame) -> None:
-    """Rewrite positions of the affected dates, then the performance rows of
-    portfolios holding a changed ticker, from each one's earliest changed date."""
+    """Rewrite positions of the affected dates, then the performance rows of the
+    portfolios that depend on a changed price, from each one's earliest such date."""
     pos_table = f"{wh.database}.fact_portfolio_position_daily"
     fact = jobs.read_gold(spark, wh, "fact_market_price_daily")
     new_pos = jobs.gold_positions(spark, wh, _in_dates(fact, dates))
     _rewrite_partitions(spark, pos_table, wh.gold("fact_portfolio_position_daily"),
                         catalog._reorder(schemas.FACT_POSITION, "trade_date"), "trade_date",
                         None, new_pos, dates)
-    # Portfolios whose valued dates or values can change: those holding a changed ticker.
+    state = jobs.window_state_before(spark, wh, dates[0]) if len(dates) == 1 else None
+    if state is not None:
+        _add_day(spark, wh, dates[0], state)
+        return
     snaps = gold.snapshot_holdings(jobs.read_silver_holdings(spark, wh),
                                    jobs.read_gold(spark, wh, "dim_portfolio"))
-    first_change = (changed_tickers.join(snaps, "ticker")
-                    .where(F.col("trade_date") >= F.col("as_of_date"))
-                    .groupBy("portfolio_id").agg(F.min("trade_date").alias("_from")))
-    first_change = first_change.checkpoint()
+    first_change = kpi.affected_portfolios(changed_tickers, snaps).checkpoint()
     if first_change.limit(1).count() == 0:
         return
     positions = jobs.read_gold(spark, wh, "fact_portfolio_position_daily")
@@ -240,6 +241,17 @@ def _refresh_positions_and_performance(spark: SparkSession, wh: Warehouse, dates
     _rewrite_partitions(spark, f"{wh.database}.fact_portfolio_performance_daily", perf_path,
                         catalog._reorder(schemas.FACT_PERFORMANCE, "trade_date"), "trade_date",
                         kept, perf_new, touched)
+    jobs.save_window_state(spark, wh)
+
+
+def _add_day(spark: SparkSession, wh: Warehouse, day, state: DataFrame) -> None:
+    """Write the performance rows of a day after all others from the state before it."""
+    positions = _in_dates(jobs.read_gold(spark, wh, "fact_portfolio_position_daily"), [day])
+    benchmark = kpi.benchmark_prices(_in_dates(jobs.read_gold(spark, wh, "fact_market_price_daily"), [day]))
+    rows, after = kpi.next_day(state, kpi.portfolio_value_daily(positions), benchmark)
+    _rewrite_partitions(spark, f"{wh.database}.fact_portfolio_performance_daily", wh.gold("fact_portfolio_performance_daily"),
+                        catalog._reorder(schemas.FACT_PERFORMANCE, "trade_date"), "trade_date", None, rows, [day])
+    sinks.write_run(after, wh.window_state, "after_date", day)
 
 
 def _full_gold_refresh(spark: SparkSession, wh: Warehouse) -> None:
@@ -263,20 +275,27 @@ def land_requests(spark: SparkSession, wh: Warehouse, payloads: DataFrame) -> Da
     days = [r[0] for r in payloads.select("date").distinct().collect()]
     cur = jobs.read_payload_store(spark, wh).where(F.col("date").isin(days))
     sinks.write_partitions(ingest.request_audit(cur), wh.bronze_audit, ["partition_date"])
-    bars = (ingest.explode_payload_bars(cur).groupBy(F.col("request_date").alias("date"), "ticker")
-            .agg(F.collect_list(F.struct("pos", "trade_date", *ingest.BAR_TEXT_FIELDS, "landed_at")).alias("bars")))
-    now = cur.select("date", "ticker").distinct().join(bars, ["date", "ticker"], "left").select("ticker", "bars", "date")
-    before = jobs.read_request_bars(spark, wh).where(F.col("date").isin(days))
-    keys = (before.select("ticker", "bars").unionByName(now.select("ticker", "bars"))
-            .select("ticker", F.explode("bars.trade_date").alias("trade_date")).distinct().checkpoint())
-    sinks.write_partitions(now.checkpoint(), wh.request_bars, ["date"])
+    bars = ingest.explode_payload_bars(cur).checkpoint()
+    carried = bars.groupBy(F.col("request_date").alias("date"), "ticker").agg(F.collect_set("trade_date").alias("trade_dates"))
+    now = cur.select("date", "ticker").distinct().join(carried, ["date", "ticker"], "left").select("ticker", "trade_dates", "date")
+    before = jobs.read_request_dates(spark, wh).where(F.col("date").isin(days))
+    keys = (before.unionByName(now).select("ticker", F.explode("trade_dates").alias("trade_date")).distinct().checkpoint())
+    # Bars of other requests for these trade dates stay.
+    dates = _dates(keys)
+    stored = jobs.read_request_bars(spark, wh)
+    merged = (_in_dates(stored, dates).where(~F.col("request_date").isin(days)).unionByName(bars.select(*stored.columns)).checkpoint())
+    sinks.write_partitions(merged, wh.request_bars, ["trade_date"])
+    for date in set(dates) - set(_dates(merged)):
+        sinks.empty_partition(merged, wh.request_bars, "trade_date", date)
+    sinks.write_partitions(now.checkpoint(), wh.request_dates, ["date"])
     return keys
 
 
-def landed_records(spark: SparkSession, wh: Warehouse, through) -> DataFrame:
-    """One bar record per (trade_date, ticker) from all landed requests, up to a trade date."""
-    rows = jobs.read_request_bars(spark, wh).select("ticker", F.explode("bars").alias("b")).select("ticker", "b.*")
-    return ingest.land_payload_bars(rows.where(F.col("trade_date") <= F.lit(str(through))))
+def landed_records(spark: SparkSession, wh: Warehouse, through, dates: list | None = None) -> DataFrame:
+    """One bar record per (trade_date, ticker) from all landed requests, up to a trade
+    date; with ``dates``, only the records of these are read."""
+    rows = jobs.read_request_bars(spark, wh).where(F.col("trade_date") <= F.lit(str(through)))
+    return ingest.land_payload_bars(rows if dates is None else _in_dates(rows, dates))
 
 
 def run_daily(spark: SparkSession, wh: Warehouse, payloads: DataFrame, day,
@@ -296,7 +315,7 @@ def run_daily(spark: SparkSession, wh: Warehouse, payloads: DataFrame, day,
     days = [(lo + dt.timedelta(days=i)).isoformat() for i in range((day - lo).days + 1)]
     touched = land_requests(spark, wh, payloads.where(F.col("date").isin(days)))
     touched = touched.where(F.col("trade_date") <= F.lit(day.isoformat()))
-    records = landed_records(spark, wh, day).join(touched, ["ticker", "trade_date"], "left_semi")
+    records = landed_records(spark, wh, day, _dates(touched)).join(touched, ["ticker", "trade_date"], "left_semi")
     landed_silver = silver.silver_prices(records, run_ts, source)
     keys = (touched.select("ticker", silver.iso_date("trade_date").alias("trade_date"))
             .where("ticker is not null and trade_date is not null").checkpoint())
@@ -306,7 +325,7 @@ def run_daily(spark: SparkSession, wh: Warehouse, payloads: DataFrame, day,
     _register(spark, wh)
     dates = _apply_silver_changes(spark, wh, combined, keys.join(combined, PRICE_KEY, "left_anti"))
     if dates:
-        shifted = _refresh_dimensions(spark, wh, keep_ids=True)
+        shifted = _refresh_dimensions(spark, wh, keep_ids=True, dates=dates)
         if shifted:
             _full_gold_refresh(spark, wh)
         else:
@@ -356,6 +375,7 @@ def add_snapshots(spark: SparkSession, wh: Warehouse, raw_holdings: DataFrame,
            .join(lacking("fact_portfolio_performance_daily"), "portfolio_id", "left_semi"))
     sinks.append_partitions(kpi.performance_fact(new, fact).checkpoint(),
                             wh.gold("fact_portfolio_performance_daily"), ["trade_date"])
+    jobs.save_window_state(spark, wh)
     _register(spark, wh)
     return jobs.read_gold(spark, wh, "fact_portfolio_performance_daily")
 
@@ -423,7 +443,7 @@ def restate_corrections(spark: SparkSession, wh: Warehouse, corrections: DataFra
                             wh.silver("silver_backfill_prices"),
                             catalog._reorder(schemas.SILVER_PRICES, "trade_date"), "trade_date",
                             backfilled.join(fed, PRICE_KEY, "left_anti"), new_rows, dates)
-    shifted = _refresh_dimensions(spark, wh, keep_ids=False)
+    shifted = _refresh_dimensions(spark, wh, keep_ids=False, dates=dates)
     if shifted:
         _full_gold_refresh(spark, wh)
     else:

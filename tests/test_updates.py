@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.ids import dense_ids
 from folio.functions.parse import text_double
+from folio.operators import kpi
 from folio.plans import jobs, pipeline
 from folio.sources import sinks
 from folio.streaming import streams
@@ -67,6 +68,28 @@ def test_restatement_withdraws_a_date(spark, wh, holdings):
     assert diff_rows(rows_of_spark(got), want) is None
 
 
+def test_a_corrected_benchmark_reaches_every_portfolio(spark, wh, holdings, monkeypatch):
+    """Betas follow the benchmark, also of portfolios that don't hold it. Made-up prices over enough days for a beta."""
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=i)).isoformat() for i in range(70)]
+    rows = [bar(t, d, str(100 + (i * k) % 7)) for i, d in enumerate(days) for t, k in (("AAA", 3), ("BBB", 5), ("SPY", 2))]
+    pipeline.land_bronze(spark, wh, bars_df(spark, rows))
+    pipeline.run_backfill(spark, wh, bars_df(spark, rows), holdings)
+    new = bar("SPY", days[66], "150", landed=dt.datetime(2025, 1, 1))
+    got = pipeline.restate_corrections(spark, wh, bars_df(spark, [new]))
+    want = rebuilt(spark, [r for r in rows if (r[0], r[1]) != (days[66], "SPY")] + [new], holdings)
+    assert diff_rows(rows_of_spark(got), want) is None
+    # The next day follows from the saved state, twice with the same result, without earlier positions.
+    day = (dt.date(2024, 1, 1) + dt.timedelta(days=70)).isoformat()
+    bodies = spark.createDataFrame([payload(day, t, 103, 1) for t in ("AAA", "BBB", "SPY")],
+                                   "date string, ticker string, payload string, landed_at timestamp")
+    monkeypatch.setattr(kpi, "performance_fact", None)
+    for _ in range(2):
+        got = rows_of_spark(pipeline.run_daily(spark, wh, bodies, day))
+    monkeypatch.undo()
+    rows = [r for r in rows if (r[0], r[1]) != (days[66], "SPY")] + [new] + [bar(t, day, "103") for t in ("AAA", "BBB", "SPY")]
+    assert diff_rows(got, rebuilt(spark, rows, holdings)) is None
+
+
 def payload(day, ticker, price, landed):
     body = "error" if price is None else f'[{{"date": "{day}T00:00:00.000Z", "close": {price}, "adjClose": {price}}}]'
     return day, ticker, body, dt.datetime(2024, 2, landed)
