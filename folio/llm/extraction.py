@@ -18,7 +18,8 @@ from folio.sources.tables import read_table
 BROADCAST_HOSTS = 50_000
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|textarea|select)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*?/>"
+    r"|<(script|style|noscript|template|svg|math|iframe|object|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>",
     re.IGNORECASE | re.DOTALL)
 CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -32,6 +33,8 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 SIBLINGS = frozenset("li dt dd tr td th option".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset("article main".split())
+# Share of a container's unlinked text from which a part beside the best one belongs to the same article.
+PART_SHARE = 0.2
 # Elements that can hold an article as a whole; lists, tables and quotations are parts of one.
 CONTAINERS = frozenset("div section article main body".split())
 # Class, id or role words of page parts that are not the article. A hyphenated word counts if all its parts
@@ -172,10 +175,11 @@ def best_container(found: list[Block]) -> tuple[str, ...] | None:
 
     A block's unlinked characters count in full for the container around it and
     half as much for each one further out. From the best one the way leads out
-    to the last container that is an article, or has unlinked text of its own
-    beside the containers in it.
+    to the last container that is an article, has unlinked text of its own
+    beside the containers in it, or has another part with much of its text.
     """
     scores: dict[tuple[str, ...], float] = defaultdict(float)
+    whole: dict[tuple[str, ...], int] = defaultdict(int)
     own: set[tuple[str, ...]] = set()
     for block in found:
         worth = float(_unlinked(block))
@@ -184,10 +188,18 @@ def best_container(found: list[Block]) -> tuple[str, ...] | None:
             own.add(block.path[:around[0]])
         for depth in around:
             scores[block.path[:depth]] += worth
+            whole[block.path[:depth]] += _unlinked(block)
             worth /= 2
     best = max(scores, key=lambda p: (scores[p], len(p), p), default=None)
-    return best and next((best[:d] for d in range(1, len(best))
-                          if best[:d] in own or _tag(best[d - 1]) in ARTICLE), best)
+    if best is None:
+        return None
+    parts: dict[tuple[str, ...], int] = defaultdict(int)
+    for path, size in whole.items():
+        above = next((path[:d] for d in range(len(path) - 1, 0, -1) if path[:d] in whole), None)
+        if above is not None and size >= PART_SHARE * whole[above]:
+            parts[above] += 1
+    return next((best[:d] for d in range(1, len(best)) if best[:d] in own or parts[best[:d]] > 1
+                 or _tag(best[d - 1]) in ARTICLE), best)
 
 
 def text_in(found: list[Block], path: tuple[str, ...] | None) -> str:

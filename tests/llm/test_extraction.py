@@ -1,3 +1,5 @@
+import pytest
+
 from folio.llm.extraction import best_container, blocks, extract_text, text_in
 
 # Pages made up for the tests.
@@ -55,3 +57,15 @@ def test_pages_follow_their_host(spark):
     got = {r["page_id"]: r["text"] for r in extract_text(pages).collect()}
     assert got == {0: f"{long} 0", 1: f"{long} 1", 2: f"{long} 2", 8: short, 9: long, 10: "", 11: ""}
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("mark", ['<svg width="1"/>', "<svg><path d='M0'/></svg>", "<select-box>", '<math display="block" />'])
+def test_marks_inside_an_article_end_where_they_end(mark):
+    page = f"<body><article><p>First words of it.</p>{mark}<p>More words after it.</p></article></body>"
+    assert main_text(page) == "First words of it.\nMore words after it."
+
+
+def test_an_article_in_parts_of_other_names():
+    page = ('<body><div class="layout"><div class="lead">The shorter first part of the article.</div>'
+            '<div class="rest">The longer second part of the article, which goes on for some more words.</div></div></body>')
+    assert main_text(page).startswith("The shorter") and main_text(page).count("\n") == 1
