@@ -29,17 +29,22 @@ def unpack(buffer: np.ndarray) -> dict[str, np.ndarray]:
             for name, (kind, length, offset) in head.items()}
 
 
+# One in every byte of a word, the highest bit of every byte, and the place of each one in each byte.
+_ONES, _TOPS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+_IN_BYTE = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1,
+                      kind="stable").astype(np.uint8).ravel()
+
+
 def _select_in_word(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """The place of the one with the given rank (from 0) in each 64-bit word."""
-    place = np.zeros(len(words), np.int64)
-    words, rank = words.copy(), rank.copy()
-    for half in (32, 16, 8, 4, 2, 1):
-        below = np.bitwise_count(words & np.uint64((1 << half) - 1)).astype(np.int64)
-        upper = rank >= below
-        rank -= below * upper
-        place += half * upper
-        words >>= (half * upper).astype(np.uint64)
-    return place
+    rank = rank.astype(np.uint64)
+    counts = words - (words >> np.uint64(1) & np.uint64(0x5555555555555555))
+    counts = (counts & np.uint64(0x3333333333333333)) + (counts >> np.uint64(2) & np.uint64(0x3333333333333333))
+    # In each byte, the ones up to its end; then the bytes that end at or before the wanted one.
+    upto = (counts + (counts >> np.uint64(4)) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _ONES
+    shift = (((rank * _ONES | _TOPS) - upto & _TOPS) >> np.uint64(7)) * _ONES >> np.uint64(56) << np.uint64(3)
+    rank -= upto << np.uint64(8) >> shift & np.uint64(255)
+    return (shift + _IN_BYTE[(words >> shift & np.uint64(255)) << np.uint64(3) | rank]).astype(np.int64)
 
 
 def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
@@ -63,6 +68,26 @@ def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
             f"{name}.low": np.concatenate([*packed, np.zeros(8, np.uint8)])}
 
 
+def quantise(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
+    """Code positive numbers in a byte each, as the nearest of at most 256 levels.
+
+    Up to 256 different numbers stay as they are. Otherwise half of the levels
+    lie as densely as the numbers do, and half at equal ratios over their range.
+    """
+    step = len(values) // 65536 + 1
+    levels = np.unique(values[::step])
+    if step > 1 or len(levels) > 256:
+        levels = np.unique(np.concatenate([np.quantile(values[::step], np.linspace(0, 1, 128), method="nearest"),
+                                           np.geomspace(values.min(), values.max(), 128)]))
+    return {f"{name}.levels": levels,
+            f"{name}.codes": np.searchsorted(np.sqrt(levels[1:] * levels[:-1]), values).astype(np.uint8)}
+
+
+def quantised(arrays: Mapping[str, np.ndarray], name: str, places: np.ndarray) -> np.ndarray:
+    """The numbers at some places, as coded by :func:`quantise`."""
+    return arrays[f"{name}.levels"][arrays[f"{name}.codes"][places]]
+
+
 class EliasFano:
     """A sequence made by :func:`encode`, read in place."""
 

@@ -2,9 +2,9 @@
 
 The words of all training texts are counted in Spark. Each segment of the
 contexts, single words and word pairs, becomes a small trie: contexts, pointers
-to their followers, the followers and their counts. Executors map the segments
-into memory from the shared checkpoint folder, so the model takes neither heap
-nor a copy on each machine.
+to their followers, and the followers, each with its smoothed probability in a
+byte. Executors map the segments into memory from the shared checkpoint folder;
+only tables to search them by, of a fifth of their size, take heap.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.elias_fano import EliasFano, encode, pack, unpack
+from folio.llm.elias_fano import EliasFano, encode, pack, quantise, quantised, unpack
 from folio.llm.frames import add_columns, checkpoint_folder, in_fold
 from folio.sources.tables import read_table
 
@@ -112,9 +112,10 @@ class Level:
     """Contexts of one length and what follows them, read in place."""
 
     def __init__(self, arrays: dict[str, np.ndarray], name: str):
+        self.arrays, self.name = arrays, name
         self.base, self.shift = arrays[f"{name}.base"], SHIFTS[name]
-        self.contexts, self.pointers, self.followers, self.counts = (
-            EliasFano(arrays, f"{name}.{part}") for part in ("contexts", "pointers", "followers", "counts"))
+        self.contexts, self.pointers, self.followers = (
+            EliasFano(arrays, f"{name}.{part}") for part in ("contexts", "pointers", "followers"))
 
     def find(self, contexts: np.ndarray) -> np.ndarray:
         """Each context's place, or -1 for an unknown one."""
@@ -125,21 +126,19 @@ class Level:
 
     def totals(self, places: np.ndarray) -> np.ndarray:
         """How often the contexts at some places occur."""
-        return (self.counts[self.pointers[places + 1].astype(np.int64)]
-                - self.counts[self.pointers[places].astype(np.int64)]).astype(np.int64)
+        return self.arrays[f"{self.name}.totals"][places].astype(np.int64)
 
     def follow(self, places: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words' own probabilities, and the share that each context leaves to shorter ones."""
         start, stop = (self.pointers[places + i].astype(np.int64) for i in (0, 1))
         wanted = words.astype(np.uint32).astype(np.uint64) + np.uint64(1)
         wanted[start > 0] += self.followers[start[start > 0] - 1]
-        total = (self.counts[stop] - self.counts[start]).astype(np.float64)
         found = self.followers.successor(wanted)
         hit = np.flatnonzero(found < stop)
         hit = hit[self.followers[found[hit]] == wanted[hit]]
         own = np.zeros(len(places))
-        own[hit] = ((self.counts[found[hit] + 1] - self.counts[found[hit]]).astype(np.float64) - DISCOUNT) / total[hit]
-        return own, DISCOUNT * (stop - start) / total
+        own[hit] = quantised(self.arrays, f"{self.name}.own", found[hit])
+        return own, quantised(self.arrays, f"{self.name}.rest", places)
 
 
 def _level(parts: list[dict[str, np.ndarray]], name: str) -> tuple[dict[str, np.ndarray], int, int]:
@@ -157,9 +156,14 @@ def _level(parts: list[dict[str, np.ndarray]], name: str) -> tuple[dict[str, np.
     # Siblings rise by themselves; the last one of the context before is added to let all of them rise.
     ids = word.astype(np.uint64) + np.uint64(1)
     before = np.concatenate(([0], np.cumsum(ids[pointers[1:] - 1])[:-1])).astype(np.uint64)
-    return {**_contexts(context[first], name), **encode(pointers, f"{name}.pointers"),
-            **encode(ids + np.repeat(before, np.diff(pointers)), f"{name}.followers"),
-            **encode(np.concatenate(([0], np.cumsum(n))), f"{name}.counts")}, len(first), int(n.sum())
+    kinds, totals = np.diff(pointers), np.add.reduceat(n, first)
+    level = {**_contexts(context[first], name), **encode(pointers, f"{name}.pointers"),
+             **encode(ids + np.repeat(before, kinds), f"{name}.followers"),
+             **quantise((n - DISCOUNT) / np.repeat(totals, kinds), f"{name}.own"),
+             **quantise(DISCOUNT * kinds / totals, f"{name}.rest")}
+    if name == "words":
+        level[f"{name}.totals"] = totals.astype(np.min_scalar_type(totals.max()))
+    return level, len(first), int(n.sum())
 
 
 def _build_segment(folder: str):
@@ -204,7 +208,12 @@ def _mapped(folder: str, files: tuple[tuple[int, str], ...]) -> dict[int, dict[s
 
 
 class TrigramModel:
-    """Interpolated trigrams and bigrams with absolute discounting over add-one single words."""
+    """Interpolated trigrams and bigrams with absolute discounting over add-one single words.
+
+    Each stored probability, and each share left to shorter contexts, is rounded
+    to one of 256 levels of its segment, by a factor of at most the 254th root
+    of the range they span. Counts of single words are exact.
+    """
 
     def __init__(self, folder: str, files: tuple[tuple[int, str], ...], segments: int, tokens: int, types: int):
         self.folder, self.files, self.segments, self.tokens, self.types = folder, files, segments, tokens, types
