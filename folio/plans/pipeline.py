@@ -22,7 +22,7 @@ from folio.operators import gold, ingest, kpi, quality, silver
 from folio.plans import jobs
 from folio.plans.jobs import Warehouse
 from folio.plans.layers import DEFAULT_RUN_TS
-from folio.sources import catalog, sinks
+from folio.sources import bronze, catalog, sinks
 
 PRICE_KEY = ["ticker", "trade_date"]
 
@@ -125,6 +125,26 @@ def run_backfill(spark: SparkSession, wh: Warehouse, bars: DataFrame, raw_holdin
     return jobs.read_gold(spark, wh, "fact_portfolio_performance_daily")
 
 
+def build_from_files(spark: SparkSession, wh: Warehouse, bars_path: str, responses_path: str, holdings_path: str,
+                     run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Build all tables from the files that ingestion leaves.
+
+    ``bars_path`` holds JSON records by ``trade_date=``, ``responses_path`` whole
+    bodies by ``date=/ticker=`` beside their audit records, and ``holdings_path``
+    CSV files. Each file is parsed once: its records are landed in the
+    warehouse's Bronze store, from which the build and later restatements read.
+    Records that are no JSON and bodies that are no list of bars go to quarantine
+    and don't stop the build. Returns the performance fact.
+    """
+    bars = bronze.read_bronze_bars(spark, bars_path)
+    sinks.write_run(bars.where(F.col(bronze.CORRUPT).isNotNull()),
+                    wh.quarantine("unreadable_bars"), "run_id", jobs.run_id_of(run_ts))
+    bodies = jobs.explode_payload_bars(bronze.read_raw_payloads(spark, responses_path), wh)
+    land_bronze(spark, wh, bars.where(F.col(bronze.CORRUPT).isNull()).select(*schemas.BRONZE_BAR_COLUMNS)
+                .unionByName(ingest.land_payload_bars(bodies)))
+    return run_backfill(spark, wh, jobs.read_bronze_store(spark, wh), bronze.read_holdings_csv(spark, holdings_path), run_ts)
+
+
 # -- Shared incremental machinery -----------------------------------------------
 
 def _dates(df: DataFrame, col: str = "trade_date") -> list:
