@@ -94,7 +94,7 @@ Answer = tuple[int | None, bytes | None]
 
 def fetch_responses(requests: DataFrame, ask: Callable[[dict, int], Answer | None], retries: int = 8,
                     connection_retries: int = 5, backoff_s: float = 1.0,
-                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+                    sleep: Callable[[float], None] = time.sleep, tasks: int = 64) -> DataFrame:
     """Fetch each request (``request_date``, ``ticker``) on executors; one row each.
 
     ``ask(request, attempt)`` gets the request's columns and the attempt's number
@@ -102,8 +102,9 @@ def fetch_responses(requests: DataFrame, ask: Callable[[dict, int], Answer | Non
     Transient statuses and failed connections are retried with exponential
     backoff, at most ``retries`` times, of which ``connection_retries`` after
     failed connections. A request that fails has ``outcome`` 'failed' and an
-    ``error``, and does not stop the others. Land the result before reusing it: a
-    retried task fetches again.
+    ``error``, and does not stop the others. Requests are dealt out to ``tasks``
+    tasks, which wait side by side. Land the result before reusing it: a retried
+    task fetches again.
     """
     types = to_arrow_schema(StructType.fromDDL(FETCH_SCHEMA))
 
@@ -132,7 +133,7 @@ def fetch_responses(requests: DataFrame, ask: Callable[[dict, int], Answer | Non
         for batch in batches:
             yield pa.RecordBatch.from_pylist([fetch(r) for r in batch.to_pylist()], schema=types)
 
-    return requests.mapInArrow(run, FETCH_SCHEMA)
+    return requests.repartition(tasks, "request_date", "ticker").mapInArrow(run, FETCH_SCHEMA)
 
 
 def with_recorded_answers(requests: DataFrame, answers: DataFrame, most: int = 9) -> DataFrame:

@@ -297,8 +297,7 @@ def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
 def missing_prices(spark: SparkSession, root: str) -> DataFrame:
     """Held (snapshot, ticker, date) cells with no usable price."""
     L = Layers(spark, root)
-    return quality.missing_prices(L.silver_holdings, L.dim_portfolio, L.price_fact, L.dim_date,
-                                  L.dim_security)
+    return quality.missing_prices(L.silver_holdings, L.dim_portfolio, L.price_fact, L.dim_date)
 
 
 def missing_sectors(spark: SparkSession, root: str) -> DataFrame:

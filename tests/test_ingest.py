@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.operators import ingest
 from folio.plans import jobs
@@ -113,3 +114,10 @@ def test_bodies_without_a_list_are_reported_beside_the_bars(spark):
     assert [r.ticker for r in jobs.explode_payload_bars(p, wh).collect()] == ["AAA"]
     bad = {r.ticker: r.status for r in spark.read.parquet(wh.quarantine("payloads")).collect()}
     assert bad == {"BBB": "not_list", "CCC": "invalid_json"}
+
+
+def test_requests_are_fetched_by_several_tasks(spark):
+    requests = spark.range(200).select(F.lit(dt.date(2024, 1, 8)).alias("request_date"), F.col("id").cast("string").alias("ticker"))
+    fetched = ingest.fetch_responses(requests.coalesce(1), lambda request, attempt: (200, b"[]"))
+    assert fetched.where("outcome = 'landed'").select("ticker").distinct().count() == 200
+    assert fetched.select(F.spark_partition_id()).distinct().count() > 10

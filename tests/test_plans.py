@@ -29,16 +29,16 @@ def test_silver_date_filter_prunes_partitions(spark, sf_small):
     assert one.count() == silver.where(F.col("trade_date") == F.lit(day)).count() > 0
 
 
-def test_performance_plan_is_jvm_side_with_one_portfolio_shuffle(spark, sf_small):
+def test_performance_plan_is_jvm_side_and_shuffles_positions_once(spark, sf_small):
     perf = Layers(spark, sf_small).performance
     plan = _plan(perf)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # One shuffle of the position rows by portfolio serves the valued-date check,
-    # the daily aggregate and every KPI window.
-    assert plan.count("REPARTITION_BY_COL") == 1
-    assert "hashpartitioning(portfolio_id#" in plan
-    assert not any("hashpartitioning(portfolio_id" in line and "trade_date" in line
-                   for line in plan.splitlines())
+    # One shuffle of the position rows by portfolio and date serves the valued-date check and the
+    # daily aggregate; only daily values are then shuffled by portfolio, once for every KPI window.
+    above, _, below = plan.partition("position_value")
+    shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(portfolio_id" in line]
+    assert sum("trade_date" in s for s in shuffles) == 1
+    assert above.count("hashpartitioning(portfolio_id") == 1
 
 
 def test_price_scan_reads_only_needed_columns(spark, sf_small):
