@@ -22,7 +22,7 @@ from folio.sources.tables import read_table
 WINDOW = 35
 # Words of an anchor, as a share of the window.
 ANCHOR_SHARE = 3
-# An anchor with more pieces than this gives each of its windows a block of its own.
+# An anchor that occurs more often than this gives each of its windows a block of its own.
 BLOCK_PIECES = 2000
 # Pieces indexed at once. Blocks are never cut.
 HELD_PIECES = 20_000
@@ -46,8 +46,9 @@ def _sliding_least(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(least[:len(values) - span + 1], least[span - width:])
 
 
-def find_anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces of a text: their first windows, numbers of windows, and anchors.
+def find_anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces of a text: their first windows, numbers of windows, anchors, and
+    how often each anchor stands in the text.
 
     Windows are numbered by their first word. Neighbours with one anchor make up
     a piece, which has at most as many windows as can hold one occurrence of it.
@@ -55,7 +56,7 @@ def find_anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarra
     size = max(1, window // ANCHOR_SHARE)
     span = window - size + 1
     if len(words) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     hashes = _hashes(words)
     mixed = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
@@ -66,7 +67,9 @@ def find_anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarra
     runs = np.diff(np.append(changes, len(least)))
     parts = -(-runs // span)
     first = np.repeat(changes, parts) + span * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-    return first, np.diff(np.append(first, len(least))), least[first].view(np.int64)
+    names, times = np.unique(mixed, return_counts=True)
+    return (first, np.diff(np.append(first, len(least))), least[first].view(np.int64),
+            times[np.searchsorted(names, least[first])])
 
 
 class ReferenceIndex:
@@ -153,7 +156,7 @@ def _cut_pieces(window: int):
                     continue
                 words, wanted, crowded = text_words(text), set(wanted), set(crowded)
                 known: list[tuple[bytes, int, int]] = []
-                for first, n, anchor in zip(*(x.tolist() for x in find_anchors(words, window))):
+                for first, n, anchor, _ in zip(*(x.tolist() for x in find_anchors(words, window))):
                     if anchor not in wanted:
                         continue
                     alone = anchor in crowded
@@ -194,7 +197,8 @@ def _parse_blocks(pieces: pa.Table, window: int) -> pa.Table:
     whole = np.array([part is None or kinds[part] > 1 for part in words], bool)
     firsts = {part: i for i, part in enumerate(words) if part is not None}
     crowd = dict(zip(*np.unique(block[list(firsts.values())], return_counts=True))) if firsts else {}
-    parts = [(part, i) for part, i in firsts.items() if crowd[block[i]] > 1]
+    # A piece alone in its block can still repeat itself, if it has several windows.
+    parts = [(part, i) for part, i in firsts.items() if crowd[block[i]] > 1 or windows[i] > 1 and not whole[i]]
     rows, begins, stops = [np.flatnonzero(whole)], [start[whole]], [start[whole] + windows[whole] + window - 1]
     if parts:
         # Words count as equal within one block only.
@@ -238,7 +242,10 @@ def _anchor_rows(window: int):
         for batch in batches:
             keys, anchors, counts = [], [], []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("row").field("text").to_pylist()):
-                names, n = np.unique(find_anchors(text_words(text), window)[2], return_counts=True)
+                _, _, found, times = find_anchors(text_words(text), window)
+                # A passage can also repeat within one piece, which then holds its anchor twice.
+                names, at = np.unique(found, return_index=True)
+                n = times[at]
                 keys += [key] * len(names)
                 anchors.append(names)
                 counts.append(n)
@@ -255,10 +262,10 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
     Only pieces whose anchor occurs again are cut out and sent to their block.
     """
     anchors = checkpointed(keyed.mapInArrow(_anchor_rows(window), "key binary, anchor bigint, n bigint"))
-    again = anchors.groupBy("anchor").agg(F.sum("n").alias("pieces")).where("pieces > 1")
+    again = anchors.groupBy("anchor").agg(F.sum("n").alias("times")).where("times > 1")
     wanted = anchors.join(again, "anchor").groupBy("key").agg(
         F.collect_set("anchor").alias("anchors"),
-        F.collect_set(F.when(F.col("pieces") > BLOCK_PIECES, F.col("anchor"))).alias("crowded"))
+        F.collect_set(F.when(F.col("times") > BLOCK_PIECES, F.col("anchor"))).alias("crowded"))
     pieces = keyed.join(wanted, "key").mapInArrow(_cut_pieces(window), "block bigint, key binary, start bigint, windows bigint, words binary")
     spans = (pieces.repartition("block").sortWithinPartitions("block")
              .mapInArrow(_find_spans(window), "key binary, start bigint, stop bigint"))

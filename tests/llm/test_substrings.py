@@ -55,6 +55,15 @@ def test_equals_counting_all_windows(spark, monkeypatch, letters, window, block,
     assert 0 < sum(n for _, n, _ in got.values()) < sum(n for n, *_ in got.values())
 
 
+def test_passages_that_repeat_within_one_piece(spark):
+    """One word over and over, and a line said twice that overlaps itself, each in a text of its own."""
+    others = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    texts = [f"{others('a')} {'so ' * 38} {others('b')}", f"{others('c')} {'now and then ' * 14} {others('d')}", others("e")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r["n_words"], r["n_removed"], r["kept"]) for r in drop_repeats(docs).sort("doc_id").collect()]
+    assert got == plain_kept(texts, 35) and got[0][1] == 38 and got[1][1] == 42
+
+
 def test_odd_rows(spark, docs, no_docs):
     got = sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in drop_repeats(docs).collect())
     assert got == [(1, 14, 0), (2, 14, 0), (3, 0, 0), (4, 0, 0), (5, 0, 0), (6, 11, 0), (7, 50_000, 50_000),
