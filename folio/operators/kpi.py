@@ -238,12 +238,12 @@ def security_daily_returns(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     return security_price_changes(fact, calendar).select(*SECURITY_RETURN_COLUMNS)
 
 
-def linked_performance(performance: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """One performance series per portfolio name across its snapshots.
+def linked_series(performance: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Value and return of the snapshot in force per portfolio name and date.
 
     A snapshot is in force from its first valued date until one with a later
     as_of_date is first valued. On that day the series takes the old snapshot's
-    return, so a change of holdings is neither gain nor loss.
+    return, and ``replaced_value`` is what that one was worth.
     """
     newer = (Window.partitionBy("portfolio_name").orderBy(F.col("as_of_date").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
@@ -253,17 +253,23 @@ def linked_performance(performance: DataFrame, portfolios: DataFrame) -> DataFra
              .where(F.col("_until").isNull() | (F.col("_from") < F.col("_until"))))
     in_force = F.col("_until").isNull() | (F.col("trade_date") < F.col("_until"))
     # The day of a change has two rows: the new snapshot's, still without a return, and the old one's.
-    series = (performance.select("portfolio_id", "trade_date", "portfolio_value", "daily_return")
-              .join(spans, "portfolio_id")
-              .where(in_force | (F.col("trade_date") == F.col("_until")))
-              .groupBy("portfolio_name", "trade_date")
-              .agg(F.max(F.when(in_force, F.col("as_of_date"))).alias("as_of_date"),
-                   F.max(F.when(in_force, F.col("portfolio_value"))).alias("portfolio_value"),
-                   F.max("daily_return").alias("daily_return")))
+    return (performance.select("portfolio_id", "trade_date", "portfolio_value", "daily_return")
+            .join(spans, "portfolio_id")
+            .where(in_force | (F.col("trade_date") == F.col("_until")))
+            .groupBy("portfolio_name", "trade_date")
+            .agg(F.max(F.when(in_force, F.col("as_of_date"))).alias("as_of_date"),
+                 F.max(F.when(in_force, F.col("portfolio_value"))).alias("portfolio_value"),
+                 F.max("daily_return").alias("daily_return"),
+                 F.max(F.when(~in_force, F.col("portfolio_value"))).alias("replaced_value")))
+
+
+def linked_performance(performance: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """One performance series per portfolio name across its snapshots, in which a
+    change of holdings is neither gain nor loss."""
     run = (Window.partitionBy("portfolio_name").orderBy("trade_date")
            .rowsBetween(Window.unboundedPreceding, 0))
     growth = F.product(1 + F.coalesce("daily_return", F.lit(0.0))).over(run)
-    return (series.withColumn("_growth", growth)
+    return (linked_series(performance, portfolios).withColumn("_growth", growth)
             .select("portfolio_name", "trade_date", "as_of_date", "portfolio_value", "daily_return",
                     (F.col("_growth") - 1).alias("cumulative_return"),
                     (F.col("_growth") / F.max("_growth").over(run) - 1).alias("drawdown")))

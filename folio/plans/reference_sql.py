@@ -605,6 +605,55 @@ WHERE as_of_date = (SELECT max(m.as_of_date) FROM named m
 WINDOW w AS (PARTITION BY portfolio_name ORDER BY trade_date)"""), ("linked", """
 SELECT i.portfolio_name, i.trade_date, i.as_of_date, i.portfolio_value, v.portfolio_value / i.was - 1 AS daily_return
 FROM in_force i LEFT JOIN vals v ON v.portfolio_id = i.s AND v.trade_date = i.trade_date"""))
+MONTHLY_STATEMENTS = _with("""
+SELECT m.portfolio_id, m.month_start, m.closing_date, m.opening_value, coalesce(sum(i.income), 0) AS dividends,
+       m.closing_value, (m.closing_value + coalesce(sum(i.income), 0)) / m.opening_value - 1 AS total_return
+FROM statement m
+LEFT JOIN income i ON i.portfolio_id = m.portfolio_id AND i.trade_date > m.opening_date AND i.trade_date <= m.closing_date
+GROUP BY m.portfolio_id, m.month_start, m.closing_date, m.opening_value, m.closing_value""", ("splits", """
+SELECT ticker, trade_date, CASE WHEN isfinite(close) AND close > 0 THEN close END AS close, div_cash,
+       CASE WHEN isfinite(split_factor) AND split_factor > 0 THEN split_factor ELSE 1 END AS f
+FROM bars_kept"""), ("held", """
+SELECT s.portfolio_id, b.trade_date, b.close, b.div_cash, s.as_of_date, s.quantity
+         * product(CASE WHEN b.trade_date > s.as_of_date THEN b.f ELSE 1 END)
+           OVER (PARTITION BY s.portfolio_id, s.ticker ORDER BY b.trade_date) AS shares
+FROM snap s JOIN splits b ON b.ticker = s.ticker AND b.trade_date >= s.as_of_date"""), ("income", """
+SELECT portfolio_id, trade_date, shares * div_cash AS income
+FROM held WHERE trade_date > as_of_date AND isfinite(div_cash) AND div_cash > 0"""), ("worth", """
+SELECT h.portfolio_id, h.trade_date, sum(h.shares * h.close) AS value
+FROM held h JOIN snap_size z USING (portfolio_id)
+GROUP BY h.portfolio_id, h.trade_date, z.n HAVING count(h.close) = z.n"""), ("statement", """
+SELECT portfolio_id, month_start, closing_date, closing_value,
+       coalesce(lag(closing_date) OVER w, first_date) AS opening_date,
+       coalesce(lag(closing_value) OVER w, first_value) AS opening_value
+FROM (SELECT portfolio_id, date_trunc('month', trade_date)::DATE AS month_start, max(trade_date) AS closing_date,
+             max_by(value, trade_date) AS closing_value, min(trade_date) AS first_date,
+             min_by(value, trade_date) AS first_value
+      FROM worth GROUP BY ALL)
+WINDOW w AS (PARTITION BY portfolio_id ORDER BY month_start)"""))
+# Silver is judged anew at each moment at which a record landed that could change the key.
+PRICE_HISTORY_AS_KNOWN = f"""
+WITH records AS (
+  SELECT false AS corrects, trade_date AS folder, ticker, date, "adjClose", close, landed_at FROM eod_bars
+  UNION ALL SELECT true, trade_date, ticker, date, "adjClose", close, landed_at FROM bar_corrections),
+typed AS (SELECT *, {_date("substr(date, 1, 10)")} AS day, {_num('"adjClose"')} AS price FROM records),
+valid AS (SELECT * FROM typed WHERE ticker IS NOT NULL AND day IS NOT NULL AND price IS NOT NULL),
+moments AS (
+  SELECT DISTINCT v.ticker, v.day, r.landed_at AS t
+  FROM (SELECT DISTINCT ticker, day, folder FROM valid) v JOIN records r USING (ticker, folder)),
+silver AS (
+  SELECT m.ticker, m.day, m.t, max(v.price) AS price
+  FROM moments m LEFT JOIN valid v ON v.ticker = m.ticker AND v.day = m.day AND v.landed_at <= m.t
+    AND NOT EXISTS (SELECT 1 FROM bar_corrections c
+                    WHERE c.trade_date = v.folder AND c.ticker = v.ticker AND c.landed_at <= m.t
+                      AND (NOT v.corrects OR (c.landed_at, coalesce(c."adjClose", ''), coalesce(c.close, ''))
+                                           > (v.landed_at, coalesce(v."adjClose", ''), coalesce(v.close, ''))))
+  GROUP BY m.ticker, m.day, m.t),
+changes AS (
+  SELECT * FROM (SELECT *, lag(price) OVER (PARTITION BY ticker, day ORDER BY t) AS was FROM silver)
+  WHERE price IS DISTINCT FROM was)
+SELECT ticker, day AS trade_date, t AS known_from, known_to, price AS adj_close
+FROM (SELECT *, lead(t) OVER (PARTITION BY ticker, day ORDER BY t) AS known_to FROM changes) WHERE price IS NOT NULL"""
 FETCH_DAILY_RESPONSES = _with("""
 SELECT r.d AS request_date, r.ticker, CASE WHEN l.status = 200 THEN 'landed' ELSE 'failed' END AS outcome,
   CAST(coalesce(l.k, 0) AS INTEGER) AS attempts, l.status,
@@ -693,6 +742,8 @@ ORACLES = {
     "risk_contribution": RISK_CONTRIBUTION,
     "dividend_income": DIVIDEND_INCOME,
     "linked_portfolio_performance": LINKED_PORTFOLIO_PERFORMANCE,
+    "monthly_statements": MONTHLY_STATEMENTS,
+    "price_history_as_known": PRICE_HISTORY_AS_KNOWN,
     "fetch_daily_responses": FETCH_DAILY_RESPONSES,
     "add_portfolio_snapshots": ADD_PORTFOLIO_SNAPSHOTS,
 }

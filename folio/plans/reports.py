@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import (attribution, corporate, factors, gold, holdings, ingest, kpi,
-                             periods, quality, risk)
+from folio.operators import (attribution, corporate, factors, gold, history, holdings, ingest, kpi,
+                             periods, quality, risk, statements)
 from folio.plans.layers import Layers
 
 # -- Silver and Gold tables ---------------------------------------------------
@@ -454,3 +454,24 @@ def stress_replay(spark: SparkSession, root: str) -> DataFrame:
     days = falls.select(F.explode(F.array("peak_date", "trough_date")).alias("trade_date")).distinct()
     prices = L.price_fact.join(days, "trade_date", "left_semi")
     return risk.stress_replay(kpi.portfolio_value_daily(L.positions_with(prices, "all")), L.dim_portfolio, falls)
+
+
+def monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Opening value, dividends, closing value and total return of each snapshot per month,
+    at unadjusted prices."""
+    L = Layers(spark, root)
+    held = gold.snapshot_holdings(L.silver_holdings, L.dim_portfolio)
+    return statements.monthly_statements(statements.unadjusted_values(corporate.kept_bars(L.bars), held),
+                                         corporate.dividend_income(corporate.corporate_actions(L.bars), held))
+
+
+def money_weighted_returns(spark: SparkSession, root: str) -> DataFrame:
+    """What the money in each named portfolio earned, beside its time-weighted return."""
+    L = Layers(spark, root)
+    return statements.money_weighted_returns(kpi.linked_series(L.performance, L.dim_portfolio))
+
+
+def price_history_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Every price version, with the time from which and until which it was in force."""
+    L = Layers(spark, root)
+    return history.price_history(L.bars, L.table("bar_corrections"))
