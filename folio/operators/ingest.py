@@ -9,7 +9,7 @@ ticker) (backfill layout). Reports on the landed responses live here too.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -85,8 +85,7 @@ def require_requests(plan: DataFrame, runs: DataFrame) -> None:
 
 TRANSIENT = (429, 500, 502, 503, 504)
 ERROR_CHARS = 500
-FETCH_SCHEMA = ("request_date date, ticker string, outcome string, attempts int, status bigint, "
-                "body binary, error string")
+FETCH_SCHEMA = "outcome string, attempts int, status bigint, body binary, error string"
 
 # A vendor's answer: HTTP status (None: no connection) and the bytes received.
 Answer = tuple[int | None, bytes | None]
@@ -94,23 +93,25 @@ Answer = tuple[int | None, bytes | None]
 
 def fetch_responses(requests: DataFrame, ask: Callable[[dict, int], Answer | None], retries: int = 8,
                     connection_retries: int = 5, backoff_s: float = 1.0,
-                    sleep: Callable[[float], None] = time.sleep, tasks: int = 64) -> DataFrame:
-    """Fetch each request (``request_date``, ``ticker``) on executors; one row each.
+                    sleep: Callable[[float], None] = time.sleep, tasks: int = 64,
+                    key: Sequence[str] = ("request_date", "ticker"), retry_all: bool = False) -> DataFrame:
+    """Fetch each request, named by its columns ``key``, on executors; one row each.
 
     ``ask(request, attempt)`` gets the request's columns and the attempt's number
     from 0, and returns the answer, or None when there is none to be had.
     Transient statuses and failed connections are retried with exponential
     backoff, at most ``retries`` times, of which ``connection_retries`` after
-    failed connections. A request that fails has ``outcome`` 'failed' and an
+    failed connections; with ``retry_all`` every other status is. A request that fails has ``outcome`` 'failed' and an
     ``error``, and does not stop the others. Requests are dealt out to ``tasks``
     tasks, which wait side by side. Land the result before reusing it: a retried
     task fetches again.
     """
-    types = to_arrow_schema(StructType.fromDDL(FETCH_SCHEMA))
+    schema = StructType([requests.schema[name] for name in key] + StructType.fromDDL(FETCH_SCHEMA).fields)
+    types = to_arrow_schema(schema)
 
     def fetch(request: dict) -> dict:
-        result = {"request_date": request["request_date"], "ticker": request["ticker"], "outcome": "failed",
-                  "attempts": 0, "status": None, "body": None, "error": "no answer"}
+        result = {name: request[name] for name in key} | {"outcome": "failed", "attempts": 0, "status": None,
+                                                          "body": None, "error": "no answer"}
         refused = 0
         for attempt in range(retries + 1):
             answer = ask(request, attempt)
@@ -123,7 +124,8 @@ def fetch_responses(requests: DataFrame, ask: Callable[[dict, int], Answer | Non
             text = (body or b"").decode("utf-8", "replace")[:ERROR_CHARS]
             result["error"] = f"status {status}: {text}" if status is not None else "no connection"
             refused += status is None
-            if status is not None and status not in TRANSIENT or refused > connection_retries:
+            final = status is not None and status not in TRANSIENT and not retry_all
+            if final or refused > connection_retries:
                 break
             if attempt < retries:
                 sleep(backoff_s * 2 ** attempt)
@@ -133,7 +135,7 @@ def fetch_responses(requests: DataFrame, ask: Callable[[dict, int], Answer | Non
         for batch in batches:
             yield pa.RecordBatch.from_pylist([fetch(r) for r in batch.to_pylist()], schema=types)
 
-    return requests.repartition(tasks, "request_date", "ticker").mapInArrow(run, FETCH_SCHEMA)
+    return requests.repartition(tasks, *key).mapInArrow(run, schema)
 
 
 def with_recorded_answers(requests: DataFrame, answers: DataFrame, most: int = 9) -> DataFrame:
@@ -151,6 +153,30 @@ def recorded_answer(request: dict, attempt: int) -> Answer | None:
     return (answers[attempt]["status"], answers[attempt]["body"]) if attempt < len(answers) else None
 
 
+def recorded_range_answer(request: dict, attempt: int) -> Answer:
+    """Answers from the record while it lasts, then with the request's ``payload``."""
+    answers = request["answers"] or []
+    status, body = (answers[attempt]["status"], answers[attempt]["body"]) if attempt < len(answers) else (200, None)
+    return status, request["payload"].encode() if status == 200 else body
+
+
+def with_archived_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add to each range request the ``payload`` that an archive of landed records answers:
+    the latest record of each trade date in the range, as a JSON list.
+
+    The records of a ticker are gathered once, at most one for each trade date,
+    whatever number of requests asks for them.
+    """
+    fields = ["trade_date", *BAR_TEXT_FIELDS]
+    latest = (bars.where(F.length("trade_date") == 10).groupBy("ticker", "trade_date")
+              .agg(F.max(F.struct("landed_at", *BAR_TEXT_FIELDS)).alias("_b")).select("ticker", "trade_date", "_b.*"))
+    archive = latest.groupBy("ticker").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_bars"))
+    lo, hi = (F.date_format(c, "yyyy-MM-dd") for c in ("request_start", "request_end"))
+    sent = F.filter("_bars", lambda b: (b.trade_date >= lo) & (b.trade_date <= hi))
+    return (requests.join(archive, "ticker", "left")
+            .withColumn("payload", F.coalesce(F.to_json(sent), F.lit("[]"))).drop("_bars"))
+
+
 def replay_responses(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Answer daily requests from previously landed responses (a re-landing from the
     archive). A request with no archived body becomes an error row."""

@@ -46,6 +46,18 @@ class Warehouse:
     def bronze_responses(self) -> str:
         return self.path("bronze", "daily_responses")
 
+    @property
+    def bronze_corrections(self) -> str:
+        return self.path("bronze", "corrections")
+
+    @property
+    def stale_keys(self) -> str:
+        return self.path("state", "stale_keys")
+
+    @property
+    def current_export(self) -> str:
+        return self.path("export", "current")
+
     @property
     def request_dates(self) -> str:
         return self.path("bronze", "request_dates")
@@ -138,19 +150,19 @@ REQUEST_BARS_SCHEMA = ", ".join(["request_date string", "ticker string", "pos in
                                  "landed_at timestamp", "trade_date string"])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     stored = sinks.read_or_none(spark, path, schema)
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def read_request_dates(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The trade dates that the current body of each daily request carries, by requested day."""
-    return _read_or_empty(spark, wh.request_dates, REQUEST_DATES_SCHEMA)
+    return read_or_empty(spark, wh.request_dates, REQUEST_DATES_SCHEMA)
 
 
 def read_request_bars(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The bars in the current bodies of all daily requests, by trade date."""
-    return _read_or_empty(spark, wh.request_bars, REQUEST_BARS_SCHEMA)
+    return read_or_empty(spark, wh.request_bars, REQUEST_BARS_SCHEMA)
 
 
 def save_window_state(spark: SparkSession, wh: Warehouse) -> None:
@@ -312,8 +324,53 @@ def land_daily_responses(requests: DataFrame, ask, wh: Warehouse, run_ts=DEFAULT
     sinks.upsert_partitions(landed, wh.bronze_responses, ["date", "ticker"], ["date"],
                             schema="ticker string, payload binary, landed_at timestamp, date string")
     sinks.write_partitions(ingest.request_audit(landed), wh.bronze_audit, ["partition_date"])
+    record_fetch(fetched, wh, run_id_of(run_ts))
+    return fetched
+
+
+# Parts in which requests are fetched and kept.
+FETCH_WAVES = 4
+
+
+def fetch_in_waves(requests: DataFrame, ask, path: str, key: list[str], waves: int = FETCH_WAVES, **limits) -> DataFrame:
+    """Fetch requests wave by wave, keeping each wave's answers under ``path``.
+
+    After a stop, a rerun asks only for the waves that are missing. Returns what
+    :func:`folio.operators.ingest.fetch_responses` does, as kept.
+    """
+    spark = requests.sparkSession
+    kept = sinks.read_or_none(spark, path)
+    done = set() if kept is None else {r[0] for r in kept.select("wave").distinct().collect()}
+    dealt = requests.withColumn("_wave", F.pmod(F.xxhash64(*key), F.lit(waves))).checkpoint()
+    for wave in range(waves):
+        fetched = ingest.fetch_responses(dealt.where(F.col("_wave") == wave).drop("_wave"), ask, key=key, **limits)
+        if wave not in done:
+            sinks.write_run(fetched, path, "wave", wave)
+    return spark.read.schema(fetched.schema).parquet(path)
+
+
+def land_backfill_responses(requests: DataFrame, ask, wh: Warehouse, run_ts=DEFAULT_RUN_TS, **limits) -> DataFrame:
+    """Fetch range requests and land one record per bar under its trade date.
+
+    A request that fails doesn't stop the others; the run's outcome ('failed' if
+    any did) is recorded after landing. Returns one row per request, with its
+    number of ``bars``.
+    """
+    key = ["run_id", "ticker", "request_start", "request_end"]
+    rid = run_id_of(run_ts)
+    fetched = fetch_in_waves(requests, ask, wh.path("fetched", f"backfill-{rid}"), key, retry_all=True, **limits)
+    bodies = fetched.withColumn("payload", F.col("body").cast("string"))
+    bars = ingest.explode_backfill_responses(bodies.where(F.col("outcome") == "landed").select(
+        "ticker", "payload", F.lit("ok").alias("status"), F.lit(run_ts).cast("timestamp").alias("landed_at")))
+    sinks.upsert_partitions(ingest.land_payload_bars(bars), wh.bronze_bars, ["trade_date", "ticker"], ["trade_date"],
+                            schema=BRONZE_STORE_SCHEMA)
+    record_fetch(fetched, wh, f"backfill-{rid}")
+    return bodies.withColumn("bars", F.coalesce(F.json_array_length("payload"), F.lit(0))).drop("payload", "body")
+
+
+def record_fetch(fetched: DataFrame, wh: Warehouse, run_id: str) -> None:
+    """Record how many requests of a run failed, and the run as failed if any did."""
     n_failed = F.count(F.when(F.col("outcome") == "failed", 1))
     sinks.write_run(fetched.agg(F.count("*").alias("requests"), n_failed.alias("failed"),
                                 F.when(n_failed > 0, "failed").otherwise("succeeded").alias("outcome")),
-                    wh.path("audit", "fetch_runs"), "run_id", run_id_of(run_ts))
-    return fetched
+                    wh.path("audit", "fetch_runs"), "run_id", run_id)

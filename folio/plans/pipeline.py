@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -281,13 +282,14 @@ def _full_gold_refresh(spark: SparkSession, wh: Warehouse) -> None:
 
 # -- Daily --------------------------------------------------------------------
 
-def land_requests(spark: SparkSession, wh: Warehouse, payloads: DataFrame) -> DataFrame:
+def land_requests(spark: SparkSession, wh: Warehouse, payloads: DataFrame,
+                  note: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Land daily responses: raw bodies, audit records and the bars of each request.
 
     A request's current body decides its bars, so a later one, even an error,
     takes the earlier bars away. Reads and writes only the days in ``payloads``.
     Returns the (ticker, trade_date) keys, as text, that the requests carried
-    before or carry now.
+    before or carry now; ``note`` gets them before their bars are written.
     """
     sinks.upsert_partitions(payloads.select("ticker", "payload", "landed_at", "date"),
                             wh.bronze_payloads, ["date", "ticker", "landed_at"], ["date"],
@@ -300,6 +302,8 @@ def land_requests(spark: SparkSession, wh: Warehouse, payloads: DataFrame) -> Da
     now = cur.select("date", "ticker").distinct().join(carried, ["date", "ticker"], "left").select("ticker", "trade_dates", "date")
     before = jobs.read_request_dates(spark, wh).where(F.col("date").isin(days))
     keys = (before.unionByName(now).select("ticker", F.explode("trade_dates").alias("trade_date")).distinct().checkpoint())
+    if note is not None:
+        note(keys)
     # Bars of other requests for these trade dates stay.
     dates = _dates(keys)
     stored = jobs.read_request_bars(spark, wh)

@@ -676,6 +676,38 @@ FROM vendor_answers WINDOW w AS (PARTITION BY date, ticker ORDER BY answer_id)""
 ADD_PORTFOLIO_SNAPSHOTS = _with("""
 SELECT d.portfolio_name, d.as_of_date, p.* EXCLUDE (portfolio_id, date_id)
 FROM perf p JOIN dim_portfolio d USING (portfolio_id)""")
+# The records that a nightly run leaves current stand in for the backfilled ones.
+RUN_NIGHTLY = ADD_PORTFOLIO_SNAPSHOTS.replace("WITH ", f"""WITH
+arrived AS (SELECT * FROM eod_bars UNION ALL BY NAME SELECT * FROM ({LAND_PAYLOAD_BARS})),
+current_bars AS ({UPSERT_BRONZE_BARS.replace("eod_bars", "arrived")}),
+""", 1).replace("AS split_factor\nFROM eod_bars", "AS split_factor\nFROM current_bars")
+FETCH_BACKFILL_BARS = _with("""
+SELECT r.run_id, r.ticker, r.request_start, r.request_end, CASE WHEN a.ok THEN 'landed' ELSE 'failed' END AS outcome,
+  CAST(a.attempts AS INTEGER) AS attempts, CASE WHEN a.ok THEN 200 ELSE a.status END AS last_status,
+  CAST(CASE WHEN a.ok THEN (SELECT count(DISTINCT b.trade_date) FROM eod_bars b
+     WHERE b.ticker = r.ticker AND length(b.trade_date) = 10 AND b.trade_date >= strftime(r.request_start, '%Y-%m-%d')
+       AND b.trade_date <= strftime(r.request_end, '%Y-%m-%d')) ELSE 0 END AS INTEGER) AS bars,
+  CASE WHEN a.ok THEN NULL WHEN a.status IS NULL THEN 'no connection'
+       ELSE 'status ' || a.status || ': ' || left(coalesce(try(decode(a.body)), ''), 500) END AS error
+FROM (SELECT * FROM plan WHERE mode = 'backfill') r JOIN answered a USING (run_id, ticker)""", ("turns", """
+SELECT *, row_number() OVER (PARTITION BY date, ticker ORDER BY answer_id) AS k FROM vendor_answers"""), ("answered", """
+SELECT p.run_id, p.ticker, coalesce(min(t.k) FILTER (t.status = 200), least(count(t.k) + 1, 5)) AS attempts,
+       coalesce(min(t.k) FILTER (t.status = 200), count(t.k) + 1) <= 5
+         AND (count(t.k) < 5 OR count(*) FILTER (t.status = 200) > 0) AS ok,
+       max(t.status) FILTER (t.k = 5) AS status, max(t.body) FILTER (t.k = 5) AS body
+FROM plan p LEFT JOIN turns t ON t.ticker = p.ticker AND t.date = strftime(p.request_end, '%Y-%m-%d') AND t.k <= 5
+WHERE p.mode = 'backfill' GROUP BY p.run_id, p.ticker"""))
+EXPORT_TO_WAREHOUSE = _with("""
+SELECT table_name, count(*) AS gold_rows, count(*) FILTER (NOT out) AS exported_rows, count(*) FILTER (out) AS excluded_rows
+FROM (SELECT 'fact_market_price_daily' AS table_name, strlen(ticker) > 20 AS out FROM fact
+      UNION ALL SELECT 'dim_security', strlen(ticker) > 20 FROM dim_security
+      UNION ALL SELECT 'dim_date', false FROM dim_date
+      UNION ALL SELECT 'dim_portfolio', portfolio_id IN (FROM refused) FROM dim_portfolio
+      UNION ALL SELECT 'fact_portfolio_position_daily', portfolio_id IN (FROM refused) FROM positions
+      UNION ALL SELECT 'fact_portfolio_performance_daily', portfolio_id IN (FROM refused) FROM perf)
+GROUP BY table_name""", ("refused", """
+SELECT portfolio_id FROM dim_portfolio WHERE strlen(portfolio_name) > 100
+UNION SELECT p.portfolio_id FROM positions p JOIN dim_security s USING (security_id) WHERE strlen(s.ticker) > 20"""))
 
 ORACLES = {
     "build_silver_prices": BUILD_SILVER_PRICES,
@@ -744,6 +776,9 @@ ORACLES = {
     "linked_portfolio_performance": LINKED_PORTFOLIO_PERFORMANCE,
     "monthly_statements": MONTHLY_STATEMENTS,
     "price_history_as_known": PRICE_HISTORY_AS_KNOWN,
+    "fetch_backfill_bars": FETCH_BACKFILL_BARS,
+    "export_to_warehouse": EXPORT_TO_WAREHOUSE,
+    "run_nightly": RUN_NIGHTLY,
     "fetch_daily_responses": FETCH_DAILY_RESPONSES,
     "add_portfolio_snapshots": ADD_PORTFOLIO_SNAPSHOTS,
 }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folio import schemas
 from folio.operators import factors, ingest, quality, silver
-from folio.plans import jobs, pipeline
+from folio.plans import export, jobs, nightly, pipeline
 from folio.plans.jobs import Warehouse, fresh_warehouse
 from folio.plans.layers import DEFAULT_RUN_TS
 from folio.sources import catalog, sinks
@@ -273,3 +273,47 @@ def sector_inference_holdout(spark: SparkSession, root: str, fraction: float = 0
     sinks.write_run(found.agg(F.count("*").alias("labelled"), F.avg(F.col("correct").cast("int")).alias("accuracy")),
                     wh.path("audit", "sector_accuracy"), "run_id", f"{fraction}-{seed}")
     return found
+
+
+def fetch_backfill_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every planned range request from the recorded answers of the vendor and land
+    the bars; returns each request's outcome with its number of bars."""
+    wh = fresh_warehouse(spark, "fetch-backfill")
+    requests = _plan(spark, root, wh, "backfill").withColumn("request_date", F.col("request_end"))
+    requests = ingest.with_recorded_answers(requests, read_table(spark, root, "vendor_answers"), most=5)
+    requests = ingest.with_archived_bars(requests, read_table(spark, root, "eod_bars"))
+    fetched = jobs.land_backfill_responses(requests, ingest.recorded_range_answer, wh, retries=4, backoff_s=0)
+    return fetched.select("run_id", "ticker", "request_start", "request_end", "outcome", "attempts",
+                          F.col("status").alias("last_status"), "bars", "error")
+
+
+def export_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build Gold and export it as load files; returns the number of rows per table."""
+    return export.export_to_warehouse(spark, _backfill(spark, root, "export"))
+
+
+def run_nightly(spark: SparkSession, root: str, since: str = "2024-01-01", nights: int = 3) -> DataFrame:
+    """Build Gold from the bars and the snapshots before ``since``, then take in daily
+    responses, corrections and later snapshots as they arrived, over several nights;
+    returns the performance fact by portfolio name and as_of_date."""
+    wh = fresh_warehouse(spark, "nightly")
+    payloads, corrections = read_table(spark, root, "eod_payloads"), read_table(spark, root, "bar_corrections")
+    raw = read_table(spark, root, "portfolio_holdings").withColumn("_day", silver.iso_date("as_of_date"))
+    later = F.coalesce(F.col("_day") >= F.lit(since).cast("date"), F.lit(False))
+    pipeline.land_bronze(spark, wh, read_table(spark, root, "eod_bars"))
+    pipeline.run_backfill(spark, wh, jobs.read_bronze_store(spark, wh), raw.where(~later).drop("_day"), DEFAULT_RUN_TS,
+                          through="performance")
+
+    def arrivals(df: DataFrame, column: str) -> list[DataFrame]:
+        """``df`` in as many parts as there are nights, in order of ``column``."""
+        seconds = F.unix_timestamp(F.col(column).cast("timestamp"))
+        first, last = df.agg(F.min(seconds), F.max(seconds)).first()
+        night = F.floor((seconds - F.lit(first or 0)) * nights / F.lit((last or 0) - (first or 0) + 1))
+        return [df.where(night == i) for i in range(nights)]
+
+    landed = arrivals(payloads, "landed_at"), arrivals(corrections, "landed_at")
+    for i, (bodies, corrected, delivered) in enumerate(zip(*landed, arrivals(raw.where(later), "_day"))):
+        nightly.run_nightly(spark, wh, bodies, corrected, delivered.drop("_day"), f"2025-01-{i + 2:02d}T00:00:00Z")
+    performance = jobs.read_gold(spark, wh, "fact_portfolio_performance_daily")
+    return (performance.join(jobs.read_gold(spark, wh, "dim_portfolio"), "portfolio_id")
+            .select("portfolio_name", "as_of_date", *[c for c in performance.columns if c not in ("portfolio_id", "date_id")]))

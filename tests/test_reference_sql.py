@@ -8,7 +8,7 @@ from tests.compare import diff_rows, duck, rows_of_duck, rows_of_spark
 # Reports computed in memory; the writing jobs are covered in test_pipeline.
 REPORTS = [n for n in reference_sql.ORACLES if hasattr(reports, n)]
 JOBS = ["build_silver_holdings", "upsert_bronze_bars", "plan_requests", "explode_payload_bars",
-        "fetch_daily_responses", "add_portfolio_snapshots"]
+        "fetch_daily_responses", "fetch_backfill_bars", "add_portfolio_snapshots", "export_to_warehouse", "run_nightly"]
 
 
 @pytest.fixture(scope="module")
