@@ -52,10 +52,8 @@ def export_to_warehouse(spark: SparkSession, wh: Warehouse) -> DataFrame:
     folder = wh.path("export", uuid.uuid4().hex)
     counts = []
     for name, df in tables.items():
-        keys = {"dim_portfolio": ["portfolio_id"], "fact_portfolio_position_daily": ["portfolio_id"],
-                "fact_portfolio_performance_daily": ["portfolio_id"]}.get(name)
-        if keys:
-            kept = df.join(refused["dim_portfolio"], keys, "left_anti")
+        if "portfolio_id" in df.columns:
+            kept = df.join(refused["dim_portfolio"], "portfolio_id", "left_anti")
         else:
             kept = df.where(F.octet_length("ticker") <= TICKER_BYTES) if "ticker" in df.columns else df
         sinks.write_snapshot(kept.select(*df.columns), f"{folder}/load/{name}")

@@ -91,7 +91,8 @@ def run_nightly(spark: SparkSession, wh: Warehouse, payloads: DataFrame, correct
                 run_ts) -> DataFrame:
     """Take newly arrived responses, corrections and holdings into a built warehouse.
 
-    The warehouse needs its bars in the Bronze store (:func:`pipeline.land_bronze`).
+    The warehouse needs its bars in the Bronze store (:func:`pipeline.land_bronze`), and
+    no other job may update its prices, as only this one knows which keys are corrected.
     Ids in Gold stay; only dates with a changed price are rewritten, and
     only figures that depend on them. Run again with the same input after a stop,
     it completes what is missing. Returns the performance fact.
