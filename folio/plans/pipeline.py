@@ -153,20 +153,26 @@ def _dates(df: DataFrame, col: str = "trade_date") -> list:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
+def _files(spark: SparkSession, path: str, schema) -> set[str]:
+    table = sinks.read_or_none(spark, path, schema)
+    return set() if table is None else set(table.inputFiles())
+
+
 def _rewrite_partitions(spark: SparkSession, table: str, path: str, schema, part: str,
-                        old_scope: DataFrame | None, new_rows: DataFrame, dates: list) -> None:
+                        old_scope: DataFrame | None, new_rows: DataFrame, dates: list, dealt: bool = False) -> None:
     """Replace the given date partitions with ``kept old rows + new_rows``;
-    partitions left with no rows are cleared."""
+    partitions left with no rows are cleared. Without old rows, ``new_rows`` must
+    not read the table."""
     cols = [f.name for f in schema.fields]
     merged = new_rows.select(*cols)
     if old_scope is not None:
-        merged = old_scope.select(*cols).unionByName(merged)
-    merged = merged.checkpoint()
-    present = set(_dates(merged, part))
-    if present:
-        sinks.write_partitions(merged, path, [part])
+        merged = old_scope.select(*cols).unionByName(merged).checkpoint()
+    before = _files(spark, path, schema)
+    sinks.write_partitions(merged, path, [part], dealt=dealt)
     catalog.recover_partitions(spark, table)
-    empty = [d for d in dates if d not in present]
+    # A date that was written has no earlier file left.
+    left = {file.rsplit("/", 2)[1] for file in before & _files(spark, path, schema)}
+    empty = [d for d in dates if f"{part}={d.isoformat()}" in left]
     if empty:
         sinks.clear_partitions(spark, table, part, [d.isoformat() for d in empty])
 
@@ -233,7 +239,7 @@ def _refresh_positions_and_performance(spark: SparkSession, wh: Warehouse, dates
     new_pos = jobs.gold_positions(spark, wh, _in_dates(fact, dates))
     _rewrite_partitions(spark, pos_table, wh.gold("fact_portfolio_position_daily"),
                         catalog._reorder(schemas.FACT_POSITION, "trade_date"), "trade_date",
-                        None, new_pos, dates)
+                        None, new_pos, dates, dealt=True)
     state = jobs.window_state_before(spark, wh, dates[0]) if len(dates) == 1 else None
     if state is not None:
         _add_day(spark, wh, dates[0], state)
@@ -391,10 +397,8 @@ def add_snapshots(spark: SparkSession, wh: Warehouse, raw_holdings: DataFrame,
         return mine.join(ids, "portfolio_id", "left_anti")
 
     fact = jobs.read_gold(spark, wh, "fact_market_price_daily")
-    positions = gold.position_fact(jobs.read_silver_holdings(spark, wh), fact,
-                                   lacking("fact_portfolio_position_daily"),
-                                   jobs.read_gold(spark, wh, "dim_security"), jobs.read_gold(spark, wh, "dim_date"))
-    sinks.append_partitions(positions.checkpoint(), wh.gold("fact_portfolio_position_daily"), ["trade_date"])
+    positions = jobs.gold_positions(spark, wh, fact, lacking("fact_portfolio_position_daily").checkpoint())
+    sinks.append_partitions(positions, wh.gold("fact_portfolio_position_daily"), ["trade_date"], dealt=True)
     new = (jobs.read_gold(spark, wh, "fact_portfolio_position_daily")
            .join(lacking("fact_portfolio_performance_daily"), "portfolio_id", "left_semi"))
     sinks.append_partitions(kpi.performance_fact(new, fact).checkpoint(),
