@@ -78,7 +78,7 @@ def test_later_dates_leave_earlier_kpis_unchanged(spark, layers):
 def test_missing_prices_complement_valued_dates(spark, layers):
     from folio.operators import quality
     m = quality.missing_prices(layers.silver_holdings, layers.dim_portfolio, layers.price_fact,
-                               layers.dim_date, layers.dim_security)
+                               layers.dim_date)
     ports = layers.dim_portfolio.select("portfolio_id", "as_of_date")
     cand = ports.join(layers.dim_date, F.col("trade_date") >= F.col("as_of_date")).select(
         "portfolio_id", "trade_date")
