@@ -45,6 +45,19 @@ def test_read_raw_payloads_skips_audit_records(spark):
     assert len(meta) == 1 and meta[0].partition_date == "2024-01-10"
 
 
+def test_read_raw_payloads_leaves_listing_files_to_tasks(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for ticker in ("NAN", "BRK%2FB", "1E5"):
+        _write(f"{root}/date=2024-01-10/ticker={ticker}/payload.json", "")
+    _write(f"{root}/date=2024-01-11/ticker=AAA/request_meta.json", "{}")
+    _write(f"{root}/date=2024-01-12/ticker=AAA/payload.json", "[]")
+    bodies = bronze.read_raw_payloads(spark, f"file:{root}")
+    assert bodies.inputFiles() == []
+    assert {(r.date, r.ticker, r.payload) for r in bodies.collect()} == {
+        ("2024-01-10", "NAN", ""), ("2024-01-10", "BRK/B", ""), ("2024-01-10", "1E5", ""), ("2024-01-12", "AAA", "[]")}
+    assert [r.date for r in bronze.read_raw_payloads(spark, root, dates=["2024-01-12"]).collect()] == ["2024-01-12"]
+
+
 def test_read_holdings_csv_blank_lines_and_folder_override(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(f"{root}/portfolio_v1.csv",
