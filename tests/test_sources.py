@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
 from folio import schemas
@@ -130,3 +131,14 @@ def test_build_from_files_keeps_what_it_cannot_read(spark):
     assert [r.portfolio_value for r in rows] == [110.0, 120.0, 130.0]
     assert [r.trade_date for r in spark.read.parquet(wh.quarantine("unreadable_bars")).collect()] == ["2024-01-11"]
     assert [(r.ticker, r.status) for r in spark.read.parquet(wh.quarantine("payloads")).collect()] == [("NAN", "not_list")]
+
+
+def test_tables_are_written_in_the_denser_codec(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([("2024-01-10", 1.0)], "trade_date string, v double").coalesce(1)
+    for name, write in (("partitions", sinks.write_partitions), ("whole", sinks.replace_table), ("added", sinks.append_partitions)):
+        write(rows, f"{root}/{name}", ["trade_date"])
+    sinks.write_snapshot(rows, f"{root}/snapshot")
+    sinks.write_run(rows, f"{root}/run", "run_id", "a")
+    files = [f for name in os.listdir(root) for f in ds.dataset(f"{root}/{name}", format="parquet").get_fragments()]
+    assert [f.metadata.row_group(0).column(0).compression for f in files] == ["ZSTD"] * 5
