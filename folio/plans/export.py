@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.functions import bounded_broadcast
 from folio.plans import jobs
 from folio.plans.jobs import Warehouse
 from folio.sources import catalog, sinks
@@ -14,6 +15,8 @@ from folio.sources import catalog, sinks
 # Most UTF-8 bytes that the warehouse's columns take.
 TICKER_BYTES = 20
 NAME_BYTES = 100
+# Most refused snapshots that are sent to the tasks that read the facts, instead of shuffling these.
+MAX_SENT_SNAPSHOTS = 200_000
 
 
 def refused_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -32,7 +35,7 @@ def refused_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     reason = (F.when(F.octet_length("portfolio_name") > NAME_BYTES, "name_too_long").when(F.col("_holds"), "holds_refused_ticker"))
     snapshots = (portfolios.join(holders, "portfolio_id", "left").withColumn("reason", reason)
                  .where("reason is not null").drop("_holds").checkpoint())
-    why = snapshots.select("portfolio_id", "reason")
+    why = bounded_broadcast(snapshots.select("portfolio_id", "reason"), MAX_SENT_SNAPSHOTS)
     return {"fact_market_price_daily": prices, "dim_security": securities,
             "dim_date": tables["dim_date"].withColumn("reason", F.lit("")).limit(0), "dim_portfolio": snapshots,
             "fact_portfolio_position_daily": positions.join(why, "portfolio_id"),
@@ -49,11 +52,12 @@ def export_to_warehouse(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """
     tables = {name: jobs.read_gold(spark, wh, name) for name in catalog.GOLD_TABLES}
     refused = refused_rows(tables)
+    left_out = bounded_broadcast(refused["dim_portfolio"].select("portfolio_id"), MAX_SENT_SNAPSHOTS)
     folder = wh.path("export", uuid.uuid4().hex)
     counts = []
     for name, df in tables.items():
         if "portfolio_id" in df.columns:
-            kept = df.join(refused["dim_portfolio"], "portfolio_id", "left_anti")
+            kept = df.join(left_out, "portfolio_id", "left_anti")
         else:
             kept = df.where(F.octet_length("ticker") <= TICKER_BYTES) if "ticker" in df.columns else df
         sinks.write_snapshot(kept.select(*df.columns), f"{folder}/load/{name}")

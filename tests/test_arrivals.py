@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from folio.plans import export, jobs, nightly, pipeline
-from folio.sources import sinks
+from folio.sources import catalog, sinks
 from tests.compare import rows_of_spark
 from tests.helpers import bar, bars_df, holdings_df
 
@@ -51,6 +51,16 @@ def test_export_sets_aside_what_the_warehouse_refuses(spark):
     assert {r.portfolio_name: r.reason for r in refused} == {"é" * 51: "name_too_long", "holder": "holds_refused_ticker"}
 
 
+def test_export_does_not_shuffle_positions_to_find_refused_ones(spark, capsys):
+    schemas_of = {name: schema for name, (schema, _) in catalog.GOLD_TABLES.items()}
+    refused = export.refused_rows({name: spark.createDataFrame([], schema).checkpoint() for name, schema in schemas_of.items()})
+    for name in ("fact_portfolio_position_daily", "fact_portfolio_performance_daily"):
+        capsys.readouterr()
+        refused[name].explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_nightly_run_completes_one_that_stopped(spark, monkeypatch):
     days = ["2024-01-02", "2024-01-03", "2024-01-04"]
     bars = bars_df(spark, [bar(t, d, str(10 + i)) for t in ("AAA", "SPY") for i, d in enumerate(days)])
