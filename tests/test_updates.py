@@ -152,3 +152,17 @@ def test_an_upsert_reads_touched_partitions_only(spark, wh):
     merged = sinks.upsert_partitions(rows.where("k = 'a'").withColumn("v", F.lit(2)), wh.path("t"), ["day", "k"], ["day"])
     assert [tuple(r) for r in merged.collect()] == [("a", 2, "x")]
     assert sorted(map(tuple, spark.read.parquet(wh.path("t")).collect())) == [("a", 2, "x"), ("b", 1, "y")]
+
+
+def test_an_upsert_makes_no_second_copy(spark, wh):
+    def copies():
+        paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+        return {f.getPath().getName() for f in paths.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(paths)
+                if f.getPath().getName().startswith("rdd-")}
+
+    rows = spark.createDataFrame([("a", 1, "x"), ("b", 1, "x")], "k string, v int, day string")
+    sinks.write_partitions(rows, wh.path("t"), ["day"])
+    before = copies()
+    sinks.upsert_partitions(rows.where("k = 'a'").withColumn("v", F.lit(2)), wh.path("t"), ["day", "k"], ["day"])
+    assert copies() <= before
+    assert sorted(map(tuple, spark.read.parquet(wh.path("t")).collect())) == [("a", 2, "x"), ("b", 1, "x")]
