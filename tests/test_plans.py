@@ -6,7 +6,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from folio.plans import jobs
+from folio.plans import jobs, reports
 from folio.plans.layers import Layers
 
 
@@ -41,6 +41,16 @@ def test_performance_plan_is_jvm_side_and_shuffles_positions_once(spark, sf_smal
     assert above.count("hashpartitioning(portfolio_id") == 1
 
 
+def _portfolio_shuffles(plan: str) -> list[str]:
+    return [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(portfolio_id" in line]
+
+
+def test_sector_performance_shuffles_positions_by_date_only(spark, sf_small):
+    shuffles = _portfolio_shuffles(_plan(reports.sector_performance(spark, sf_small)))
+    assert not any("security_id" in s for s in shuffles)
+    assert sum("trade_date" in s for s in shuffles) == 1
+
+
 def test_price_scan_reads_only_needed_columns(spark, sf_small):
     L = Layers(spark, sf_small)
     plan = _plan(L.silver_prices.select("ticker", "trade_date", "adj_close"))
