@@ -51,6 +51,11 @@ def test_sector_performance_shuffles_positions_by_date_only(spark, sf_small):
     assert sum("trade_date" in s for s in shuffles) == 1
 
 
+def test_top_contributors_shuffle_positions_by_date_and_by_security_once(spark, sf_small):
+    shuffles = _portfolio_shuffles(_plan(reports.top_contributors_monthly(spark, sf_small)))
+    assert sum("security_id" in s for s in shuffles) == sum("trade_date" in s for s in shuffles) == 1
+
+
 def test_price_scan_reads_only_needed_columns(spark, sf_small):
     L = Layers(spark, sf_small)
     plan = _plan(L.silver_prices.select("ticker", "trade_date", "adj_close"))
