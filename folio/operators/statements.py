@@ -52,14 +52,12 @@ def monthly_statements(values: DataFrame, dividends: DataFrame) -> DataFrame:
     paid = dividends.groupBy("portfolio_id", "trade_date").agg(ordered_sum("income").alias("_income"))
     in_month = ((months.portfolio_id == paid.portfolio_id) & (paid.trade_date > F.col("_open.trade_date"))
                 & (paid.trade_date <= F.col("_last.trade_date")))
-    received = (months.join(paid, in_month).groupBy(months.portfolio_id, "month_start")
-                .agg(ordered_sum("_income").alias("_dividends")))
-    total = F.coalesce("_dividends", F.lit(0.0))
-    return (months.join(received, ["portfolio_id", "month_start"], "left")
+    # Months without dividends stay, with a sum of 0.
+    return (months.join(paid, in_month, "left").groupBy(months.portfolio_id, "month_start", "_open", "_last")
+            .agg(ordered_sum("_income").alias("dividends"))
             .select("portfolio_id", "month_start", F.col("_last.trade_date").alias("closing_date"),
-                    F.col("_open.value").alias("opening_value"), total.alias("dividends"),
-                    F.col("_last.value").alias("closing_value"),
-                    ((F.col("_last.value") + total) / F.col("_open.value") - 1).alias("total_return")))
+                    F.col("_open.value").alias("opening_value"), "dividends", F.col("_last.value").alias("closing_value"),
+                    ((F.col("_last.value") + F.col("dividends")) / F.col("_open.value") - 1).alias("total_return")))
 
 
 def money_weighted_returns(series: DataFrame) -> DataFrame:

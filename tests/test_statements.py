@@ -80,3 +80,17 @@ def test_history_gives_silver_at_any_moment(spark):
         then = pipeline.upsert_bronze_bars(bars.where(bars.landed_at <= moment), corrections.where(corrections.landed_at <= moment))
         want = silver.silver_prices(then, moment).select("ticker", "trade_date", "adj_close")
         assert sorted(rows_of_spark(history.prices_as_known(got, moment))) == sorted(rows_of_spark(want))
+
+
+def test_statements_value_each_date_once(spark, capsys):
+    # Values and dividends made up for the test; the second month has no dividend.
+    day = dt.date.fromisoformat
+    values = spark.createDataFrame([(1, day("2024-01-02"), 10.0), (1, day("2024-01-31"), 11.0), (1, day("2024-02-01"), 22.0)],
+                                   "portfolio_id int, trade_date date, value double")
+    dividends = spark.createDataFrame([(1, day("2024-01-02"), 5.0), (1, day("2024-01-03"), 1.0)],
+                                      "portfolio_id int, trade_date date, income double")
+    months = statements.monthly_statements(values, dividends)
+    months.explain()
+    assert sum("Scan" in line and "value#" in line for line in capsys.readouterr().out.splitlines()) == 1
+    assert [(r.opening_value, r.dividends, r.closing_value) for r in months.orderBy("month_start").collect()] == [
+        (10.0, 1.0, 11.0), (11.0, 0.0, 22.0)]
