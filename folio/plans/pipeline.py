@@ -198,7 +198,7 @@ def _apply_silver_changes(spark: SparkSession, wh: Warehouse, new_rows: DataFram
     _rewrite_partitions(spark, f"{wh.database}.fact_market_price_daily",
                         wh.gold("fact_market_price_daily"),
                         catalog._reorder(schemas.FACT_MARKET_PRICE, "trade_date"), "trade_date",
-                        None, fact_rows, dates)
+                        None, fact_rows, dates, dealt=True)
     return dates
 
 

@@ -105,3 +105,15 @@ def test_usable_price_filter(spark):
                                "adj_close double")
     assert [r.adj_close for r in df.where(gold.usable_price()).collect()] == [1.0]
     assert df.where(F.col("adj_close") > 0).count() == 3
+
+
+def test_prices_by_date_take_one_shuffle(spark, capsys):
+    rows = [bar(t, f"2024-01-{d:02d}", str(n)) for t in "ABCD" for d in (9, 10) for n in (1, 2)] + [bar("A", "2024-02-30", "1")]
+    bars = bars_df(spark, rows)
+    want = sorted(silver.silver_prices(bars, "2025-01-01T00:00:00Z").collect())
+    # Also where dates are larger than one part.
+    for records in (silver.RECORDS_PER_PART, 2):
+        dealt = silver.silver_prices_by_date(bars, "2025-01-01T00:00:00Z", records=records)
+        dealt.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert sorted(dealt.collect()) == want and len(want) == 8
